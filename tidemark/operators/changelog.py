@@ -102,6 +102,20 @@ def order_state_columns(prefix: str = "") -> list[Column]:
     ]
 
 
+def order_state(events: DataFrame) -> DataFrame:
+    """Current orders plus ``latest_status``: the latest event's own status, normalised.
+
+    ``latest_status`` differs from ``current_status`` only for deletes,
+    which carry a stale status that the delete rule overrides.
+    """
+    return (
+        with_event_time(events)
+        .groupBy("order_id")
+        .agg(*order_state_aggs())
+        .select(*order_state_columns(), normalize_status(F.col("latest.order_status")).alias("latest_status"))
+    )
+
+
 def current_orders(events: DataFrame) -> DataFrame:
     """Collapse the change log into one current row per order, deleted orders included.
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import changelog, lines, revenue
+from tidemark.operators import changelog, customers, lines, quality, revenue
+from tidemark.session import run_folder
 from tidemark.sources.tables import order_events, order_items, products, stores
 
 AS_OF = dt.datetime(2024, 6, 1)
@@ -163,3 +165,96 @@ def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
 
 def store_coverage(spark: SparkSession, root: str) -> DataFrame:
     return revenue.store_coverage(current_orders(spark, root), stores(spark, root))
+
+
+# -- quality ---------------------------------------------------------------
+
+
+def status_variant_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_variant_profile(order_events(spark, root))
+
+
+def timestamp_format_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.timestamp_format_profile(order_events(spark, root))
+
+
+def line_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.line_value_profile(order_items(spark, root))
+
+
+def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_line_report(order_items(spark, root))
+
+
+def create_event_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.create_event_check(order_events(spark, root))
+
+
+def sequence_gap_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sequence_gap_check(order_events(spark, root))
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_event_report(order_events(spark, root))
+
+
+def out_of_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.out_of_order_arrivals(order_events(spark, root))
+
+
+def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write quarantined log rows to their own table and return it read back."""
+    folder = run_folder(spark, "quarantine_bad_events")
+    quality.quarantine_bad_events(order_events(spark, root)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def model_assertions(spark: SparkSession, root: str) -> DataFrame:
+    items = order_items(spark, root)
+    return quality.model_assertions(current_orders(spark, root), lines.clean_order_items(items, products(spark, root)), items)
+
+
+def delete_rule_impact(spark: SparkSession, root: str) -> DataFrame:
+    state = changelog.order_state(order_events(spark, root))
+    month_orders = state.where(F.col("create_month") == F.lit(revenue.REPORT_MONTH))
+    month_lines = lines.order_lines(
+        order_items(spark, root), products(spark, root), month_orders, ("store_id", "current_status", "latest_status")
+    )
+    return quality.delete_rule_impact(month_lines, month_orders)
+
+
+def orphan_product_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_product_lines(clean_order_items(spark, root))
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_order_lines(clean_order_items(spark, root), order_events(spark, root))
+
+
+def control_totals(spark: SparkSession, root: str) -> DataFrame:
+    items = order_items(spark, root)
+    return quality.control_totals(
+        current_orders(spark, root), items, clean_order_items(spark, root), _scoped(spark, root)
+    )
+
+
+# -- customers -------------------------------------------------------------
+
+
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    orders = current_orders(spark, root)
+    done = orders.where(F.col("current_status") == revenue.COMPLETED)
+    per_order = (
+        lines.order_lines(order_items(spark, root), products(spark, root), done, ())
+        .groupBy("order_id")
+        .agg(F.sum("net_revenue").alias("revenue"))
+    )
+    return customers.customer_order_summary(orders, per_order)
+
+
+def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_customer_rate(current_orders(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(current_orders(spark, root))
