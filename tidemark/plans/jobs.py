@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, customers, lines, quality, revenue
+from tidemark.plans import refresh
 from tidemark.session import run_folder
+from tidemark.sources import eventlog, layers
+from tidemark.sources.eventlog import read_partitioned_log, write_partitioned_log
 from tidemark.sources.tables import order_events, order_items, products, stores
 
 AS_OF = dt.datetime(2024, 6, 1)
 SNAPSHOT_BEFORE = dt.datetime(2024, 5, 1)
+PULL_AFTER = dt.datetime(2024, 5, 1)
+PULL_UPTO = dt.datetime(2024, 6, 1)
 
 
 def _scoped(spark: SparkSession, root: str, **kw) -> DataFrame:
@@ -258,3 +263,44 @@ def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_cohort_retention(current_orders(spark, root))
+
+
+# -- layers, landing and incremental runs ----------------------------------
+
+
+def publish_order_layers(spark: SparkSession, root: str) -> DataFrame:
+    return layers.publish_order_layers(spark, root, run_folder(spark, "publish_order_layers"))
+
+
+def partitioned_event_log(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "partitioned_event_log")
+    write_partitioned_log(order_events(spark, root), folder)
+    return read_partitioned_log(spark, folder)
+
+
+def incremental_pull(spark: SparkSession, root: str) -> DataFrame:
+    """Events that arrived in May 2024, read from the log landed by ingestion date."""
+    folder = run_folder(spark, "incremental_pull")
+    write_partitioned_log(order_events(spark, root), folder)
+    pulled = eventlog.incremental_pull(read_partitioned_log(spark, folder), PULL_AFTER, PULL_UPTO)
+    return pulled.drop("ingest_date")
+
+
+def incremental_upsert_current_orders(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.incremental_upsert_current_orders(spark, root, run_folder(spark, "incremental_upsert_current_orders"))
+
+
+def incremental_revenue_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.incremental_revenue_refresh(spark, root, run_folder(spark, "incremental_revenue_refresh"))
+
+
+def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.daily_refresh_run(spark, root, run_folder(spark, "daily_refresh_run"))
+
+
+def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
+    items, prods = order_items(spark, root), products(spark, root)
+    return refresh.month_close_restatements(
+        order_events(spark, root),
+        lambda orders: lines.order_lines(items, prods, orders, ("store_id", "create_month", "report")),
+    )

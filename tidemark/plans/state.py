@@ -1,0 +1,145 @@
+"""Persisted keyed tables updated batch by batch, without a MERGE statement.
+
+Plain Parquet has no row-level MERGE, so a keyed table is partitioned into
+hash buckets of its key. A batch reads only the buckets it touches, merges,
+stages the result, and replaces exactly those buckets with dynamic partition
+overwrite; untouched buckets are never rewritten. The merge functions used
+here are idempotent (max/min of tie-break structs, or replace-by-key), so a
+batch that is applied twice, or re-run after a failure between bucket
+replacements, gives the same table. One writer per table is assumed.
+
+Marks (how far a table has been brought) are one-row Parquet tables written
+only after the data they describe.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+from tidemark.operators.changelog import order_state_aggs, order_state_columns, with_event_time
+
+BUCKET = "bucket"
+#: Hash buckets of a keyed table. Size it so one bucket is a few hundred MB of
+#: state; a batch then rewrites only the buckets its keys fall in.
+DEFAULT_BUCKETS = 16
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def replace_buckets(spark: SparkSession, path: str, merged: DataFrame, staging_root: str) -> None:
+    """Stage ``merged`` (touched buckets only), then overwrite just those buckets at ``path``."""
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """Distinct buckets of a batch: at most the configured bucket count, so collecting is bounded."""
+    return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+
+
+# -- current orders --------------------------------------------------------
+
+
+def order_state_rows(events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per order in ``events``: its latest-event and first-create structs, with its bucket."""
+    return (
+        with_event_time(events)
+        .groupBy("order_id")
+        .agg(*order_state_aggs())
+        .withColumn(BUCKET, bucket_of(F.col("order_id"), buckets))
+    )
+
+
+def merge_order_state(rows: DataFrame) -> DataFrame:
+    """Merge state rows of the same order: max latest, min create (order-independent, idempotent)."""
+    return rows.groupBy(BUCKET, "order_id").agg(F.max("latest").alias("latest"), F.min("create").alias("create"))
+
+
+def upsert_order_state(
+    spark: SparkSession, state_path: str, staging_root: str, events: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> list[int]:
+    """Apply arrived events to the persisted order state; returns the buckets rewritten."""
+    new = order_state_rows(events, buckets).persist()
+    try:
+        touched = touched_buckets(new)
+        if not touched:
+            return []
+        merged = new
+        if _exists(spark, state_path):
+            old = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
+            merged = old.select(*new.columns).unionByName(new)
+        replace_buckets(spark, state_path, merge_order_state(merged), staging_root)
+        return touched
+    finally:
+        new.unpersist()
+
+
+def current_orders_from_state(state: DataFrame) -> DataFrame:
+    """The current-orders model from persisted state rows."""
+    return state.select(*order_state_columns())
+
+
+# -- replace-by-key tables -------------------------------------------------
+
+
+def key_text(keys: list[str]) -> Column:
+    """Exact text form of a (nullable) composite key, usable as a join and bucket key."""
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+
+
+def replace_by_key(
+    spark: SparkSession, path: str, staging_root: str, rows: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Upsert ``rows`` into the table at ``path``: a row replaces the stored row of its key."""
+    new = rows.withColumn("_key", key_text(keys)).withColumn(BUCKET, bucket_of(F.col("_key"), buckets)).persist()
+    try:
+        touched = touched_buckets(new)
+        if not touched:
+            return
+        merged = new
+        if _exists(spark, path):
+            old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+            kept = old.join(new.select("_key"), "_key", "left_anti")
+            merged = kept.select(*new.columns).unionByName(new)
+        replace_buckets(spark, path, merged, staging_root)
+    finally:
+        new.unpersist()
+
+
+# -- marks -----------------------------------------------------------------
+
+
+def read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The stored ingestion mark, or None before the first committed run."""
+    if not _exists(spark, path):
+        return None
+    rows = spark.read.parquet(path).collect()
+    return rows[0]["upto"] if rows else None
+
+
+def write_mark(spark: SparkSession, path: str, upto: dt.datetime) -> None:
+    """Store the mark; call only after every write it covers has succeeded."""
+    spark.createDataFrame([(upto,)], "upto timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(path)
