@@ -486,3 +486,37 @@ union all select 'clean_lines', (select count(*) from clean_items)
 union all select 'duplicate_lines_dropped', (select count(*) from order_items) - (select count(*) from clean_items)
 union all select 'in_scope_lines', (select count(*) from scoped)
 """
+
+_EVENT_FLAGS_SQL = f"""
+with f as (select cast(ingest_ts as date) as ingest_date, {EVENT_TIME_SQL} as t, op, order_status, customer_id,
+                  trim(lower(order_status)) as s, store_id, ingest_ts, order_id
+           from order_events)"""
+
+STREAM_EVENT_QUALITY_COUNTS_SQL = _EVENT_FLAGS_SQL + """
+select ingest_date, count(*) as rows, count(*) filter (where t is null) as bad_time,
+  count(*) filter (where op <> 'd' and (s is null or s not in ('pending', 'completed', 'refunded', 'voided'))) as odd_status,
+  count(*) filter (where order_status is not null and order_status <> s) as raw_variant,
+  count(*) filter (where customer_id is null) as null_customer,
+  count(*) filter (where op not in ('c', 'u', 'd')) as bad_op
+from f group by ingest_date
+"""
+
+STREAM_LATE_ARRIVALS_SQL = _EVENT_FLAGS_SQL + """
+select store_id, ingest_date, count(*) as events,
+  count(*) filter (where epoch(ingest_ts) - epoch(t) > 86400) as late,
+  count(*) filter (where t is null) as unknown_time,
+  max(floor((epoch(ingest_ts) - epoch(t)) / 3600))::bigint as max_lag_hours
+from f group by all
+"""
+
+STREAM_DISTINCT_EVENTS_SQL = """
+select order_id, store_id, customer_id, event_seq, event_ts, op, order_status,
+  min(ingest_ts) as first_ingest_ts, count(*) as deliveries
+from order_events group by all
+"""
+
+HOURLY_INGEST_COUNTS_SQL = """
+select date_trunc('hour', ingest_ts) as window_start, store_id, count(*) as events,
+  count(distinct order_id) as orders, count(*) filter (where op = 'd') as deletes
+from order_events group by all
+"""

@@ -19,6 +19,7 @@ from tidemark.plans import refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers
 from tidemark.sources.eventlog import read_partitioned_log, write_partitioned_log
+from tidemark.streaming import log_streams
 from tidemark.sources.tables import order_events, order_items, products, stores
 
 AS_OF = dt.datetime(2024, 6, 1)
@@ -304,3 +305,45 @@ def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
         order_events(spark, root),
         lambda orders: lines.order_lines(items, prods, orders, ("store_id", "create_month", "report")),
     )
+
+
+# -- streams ----------------------------------------------------------------
+
+
+def _landed_log(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
+    folder = run_folder(spark, job)
+    landing = f"{folder}/landing/order_events"
+    write_partitioned_log(order_events(spark, root), landing)
+    return landing, folder
+
+
+def stream_current_orders(spark: SparkSession, root: str) -> DataFrame:
+    landing, folder = _landed_log(spark, root, "stream_current_orders")
+    return log_streams.stream_current_orders(spark, landing, folder)
+
+
+def stream_revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    landing, folder = _landed_log(spark, root, "stream_revenue_by_store_month")
+    lines_path = f"{folder}/silver/clean_order_items"
+    clean_order_items(spark, root).write.mode("overwrite").parquet(lines_path)
+    return log_streams.stream_revenue_by_store_month(spark, landing, folder, spark.read.parquet(lines_path))
+
+
+def stream_event_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    landing, folder = _landed_log(spark, root, "stream_event_quality_counts")
+    return log_streams.stream_event_quality_counts(spark, landing, folder)
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    landing, folder = _landed_log(spark, root, "stream_late_arrivals")
+    return log_streams.stream_late_arrivals(spark, landing, folder)
+
+
+def stream_distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    landing, folder = _landed_log(spark, root, "stream_distinct_events")
+    return log_streams.stream_distinct_events(spark, landing, folder)
+
+
+def hourly_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    landing, folder = _landed_log(spark, root, "hourly_ingest_counts")
+    return log_streams.stream_hourly_ingest_counts(spark, landing, folder)
