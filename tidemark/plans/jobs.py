@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import changelog, customers, lines, quality, revenue
+from tidemark.operators import approx, changelog, customers, learning, lines, quality, revenue
 from tidemark.plans import refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers
@@ -347,3 +347,53 @@ def stream_distinct_events(spark: SparkSession, root: str) -> DataFrame:
 def hourly_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     landing, folder = _landed_log(spark, root, "hourly_ingest_counts")
     return log_streams.stream_hourly_ingest_counts(spark, landing, folder)
+
+
+# -- estimates and models ---------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers(current_orders(spark, root))
+
+
+def approx_ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_ingest_lag_percentiles(order_events(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(revenue.order_net_totals(_completed(spark, root)))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(clean_order_items(spark, root))
+
+
+def order_completion_model(spark: SparkSession, root: str) -> DataFrame:
+    orders = current_orders(spark, root)
+    order_lines = lines.order_lines(order_items(spark, root), products(spark, root), orders, ())
+    return learning.order_completion_model(learning.order_features(orders, order_lines))
+
+
+def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.store_revenue_forecast(revenue_by_store_month(spark, root))
+
+
+def line_price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score every clean line of a logged order against its product-and-store peers."""
+    orders = current_orders(spark, root)
+    return learning.line_price_anomaly_model(
+        lines.order_lines(order_items(spark, root), products(spark, root), orders, ("store_id",))
+    )
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    done = _completed(spark, root, order_columns=("store_id", "create_month", "customer_id")).where(
+        F.col("customer_id").isNotNull()
+    )
+    per_order = done.groupBy("customer_id", "order_id", "create_month").agg(F.sum("net_revenue").alias("r"))
+    summary = per_order.groupBy("customer_id").agg(
+        F.max("create_month").alias("last_month"),
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.sum("r").alias("completed_revenue"),
+    )
+    return learning.customer_segments(summary)
