@@ -81,19 +81,26 @@ class _StopStream(Exception):
 # -- current orders and revenue -------------------------------------------
 
 
-def stream_current_orders(spark: SparkSession, landing: str, root: str, stop_after: int | None = None) -> DataFrame:
+def stream_current_orders(
+    spark: SparkSession, landing: str, root: str, stop_after: int | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """Maintain the current-orders table from the streamed log; returns the table."""
     store = OrderStateStore(spark, f"{root}/orders")
-    run_to_end(read_log_stream(spark, landing), f"{root}/_checkpoint", lambda b, _: store.apply(b), stop_after)
+    run_to_end(read_log_stream(spark, landing, files_per_batch), f"{root}/_checkpoint", lambda b, _: store.apply(b), stop_after)
     return store.current_orders()
 
 
 def stream_revenue_by_store_month(
-    spark: SparkSession, landing: str, root: str, lines: DataFrame, stop_after: int | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    lines: DataFrame,
+    stop_after: int | None = None,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain completed revenue per store and month from the streamed log and static lines."""
     refresh = RevenueRefresh(spark, root, lines)
-    run_to_end(read_log_stream(spark, landing), f"{root}/_checkpoint", lambda b, _: refresh.apply(b), stop_after)
+    run_to_end(read_log_stream(spark, landing, files_per_batch), f"{root}/_checkpoint", lambda b, _: refresh.apply(b), stop_after)
     return refresh.revenue().select("store_id", "create_month", "net_revenue", "order_count", "line_count")
 
 
@@ -139,18 +146,22 @@ def _guard(sink, stop_after):
     return guarded
 
 
-def stream_event_quality_counts(spark: SparkSession, landing: str, root: str, stop_after: int | None = None) -> DataFrame:
+def stream_event_quality_counts(
+    spark: SparkSession, landing: str, root: str, stop_after: int | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """Rows and quality problems per ingestion day, as the log streams in."""
-    flags = event_quality_flags(read_log_stream(spark, landing))
+    flags = event_quality_flags(read_log_stream(spark, landing, files_per_batch))
     agg = flags.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(m).alias(m) for m in EVENT_QUALITY_MEASURES]
     )
     return _stream_aggregate(spark, agg, root, ["ingest_date"], stop_after).select("ingest_date", "rows", *EVENT_QUALITY_MEASURES)
 
 
-def stream_late_arrivals(spark: SparkSession, landing: str, root: str, stop_after: int | None = None) -> DataFrame:
+def stream_late_arrivals(
+    spark: SparkSession, landing: str, root: str, stop_after: int | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """Per store and ingestion day: events, those over a day late, unknown times and the largest lag."""
-    ev = read_log_stream(spark, landing).select(
+    ev = read_log_stream(spark, landing, files_per_batch).select(
         "store_id", "ingest_ts", F.to_date("ingest_ts").alias("ingest_date"), parse_event_time("event_ts").alias("t")
     )
     lag_seconds = F.timestamp_diff("SECOND", F.col("t"), F.col("ingest_ts"))
@@ -165,13 +176,15 @@ def stream_late_arrivals(spark: SparkSession, landing: str, root: str, stop_afte
     )
 
 
-def stream_distinct_events(spark: SparkSession, landing: str, root: str, stop_after: int | None = None) -> DataFrame:
+def stream_distinct_events(
+    spark: SparkSession, landing: str, root: str, stop_after: int | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """One row per distinct event (all columns but ``ingest_ts``), first arrival and delivery count.
 
     The streaming state keeps every event key, because a replay of any age
     must join its event; use the RocksDB state store provider at scale.
     """
-    agg = read_log_stream(spark, landing).groupBy(*EVENT_COLUMNS).agg(
+    agg = read_log_stream(spark, landing, files_per_batch).groupBy(*EVENT_COLUMNS).agg(
         F.min("ingest_ts").alias("first_ingest_ts"), F.count(F.lit(1)).alias("deliveries")
     )
     return _stream_aggregate(spark, agg, root, list(EVENT_COLUMNS), stop_after).select(
@@ -179,13 +192,15 @@ def stream_distinct_events(spark: SparkSession, landing: str, root: str, stop_af
     )
 
 
-def stream_hourly_ingest_counts(spark: SparkSession, landing: str, root: str, stop_after: int | None = None) -> DataFrame:
+def stream_hourly_ingest_counts(
+    spark: SparkSession, landing: str, root: str, stop_after: int | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """Events, distinct orders and deletes per store in one-hour windows of ingestion time.
 
     The stream keeps per (hour, store, order) counts, so distinct orders are
     exact; the report sums them per (hour, store).
     """
-    ev = read_log_stream(spark, landing).select(
+    ev = read_log_stream(spark, landing, files_per_batch).select(
         F.window("ingest_ts", "1 hour").start.alias("window_start"), "store_id", "order_id", "op"
     )
     agg = ev.groupBy("window_start", "store_id", "order_id").agg(
