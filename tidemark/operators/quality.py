@@ -62,11 +62,13 @@ def line_value_profile(items: DataFrame) -> DataFrame:
         "discount_above_value": F.col("discount_amount") > F.col("quantity") * price,
     }
     counts = items.agg(*[F.count_if(c).alias(m) for m, c in measures.items()])
-    long = counts.unpivot([], list(measures), "measure", "lines")
-    total = counts.select(F.col("rows").alias("_n"))
-    return long.join(F.broadcast(total), how="inner").select(
-        "measure", "lines", F.when(F.col("_n") > 0, F.col("lines") / F.col("_n")).cast("double").alias("share")
+    # The share is computed inside the one-row aggregate, before unpivoting.
+    n = F.col("rows")
+    shares = counts.select(
+        *[F.struct(F.col(m).alias("lines"), F.when(n > 0, F.col(m) / n).cast("double").alias("share")).alias(m) for m in measures]
     )
+    long = shares.unpivot([], list(measures), "measure", "v")
+    return long.select("measure", F.col("v.lines").alias("lines"), F.col("v.share").alias("share"))
 
 
 def duplicate_line_report(items: DataFrame) -> DataFrame:
@@ -251,9 +253,11 @@ def model_assertions(orders: DataFrame, clean_lines: DataFrame, items: DataFrame
     per_line = clean_lines.join(raw, ["order_id", "order_item_id"], "inner").agg(
         F.count_if(unflagged).alias("null_discount_flagged")
     )
-    rules = ["one_row_per_order", "delete_resolves_deleted", "null_discount_flagged"]
-    return per_order.join(per_line, how="inner").unpivot([], rules, "rule", "violations").select(
-        "rule", F.col("violations").cast("bigint").alias("violations")
+    rules = ["one_row_per_order", "delete_resolves_deleted"]
+    return (
+        per_order.unpivot([], rules, "rule", "violations")
+        .unionByName(per_line.unpivot([], ["null_discount_flagged"], "rule", "violations"))
+        .select("rule", F.col("violations").cast("bigint").alias("violations"))
     )
 
 
@@ -308,17 +312,22 @@ def control_totals(orders: DataFrame, items: DataFrame, clean_lines: DataFrame,
         F.count_if(F.col("create_month") == F.lit(month)).alias("orders_created_in_month"),
         F.count_if(F.col("create_month").isNull()).alias("orders_without_month"),
     ).unpivot([], ["orders", "deleted_orders", "orders_created_in_month", "orders_without_month"], "metric", "value")
-    raw = items.agg(F.count(F.lit(1)).alias("n"))
-    clean = clean_lines.agg(F.count(F.lit(1)).alias("n"))
-    scoped = scoped_lines.agg(F.count(F.lit(1)).alias("n"))
-    line_counts = (
-        raw.withColumnRenamed("n", "raw_lines")
-        .join(clean.withColumnRenamed("n", "clean_lines"), how="inner")
-        .join(scoped.withColumnRenamed("n", "in_scope_lines"), how="inner")
-        .withColumn("duplicate_lines_dropped", F.col("raw_lines") - F.col("clean_lines"))
-        .unpivot([], ["raw_lines", "clean_lines", "duplicate_lines_dropped", "in_scope_lines"], "metric", "value")
+    def count(df: DataFrame, metric: str) -> DataFrame:
+        return df.agg(F.lit(metric).alias("metric"), F.count(F.lit(1)).alias("value"))
+
+    raw = count(items, "raw_lines")
+    clean = count(clean_lines, "clean_lines")
+    # Lines dropped as duplicates: raw rows count +1, clean rows -1, in one sum.
+    dropped = (
+        items.select(F.lit(1).alias("d"))
+        .unionByName(clean_lines.select(F.lit(-1).alias("d")))
+        .agg(F.lit("duplicate_lines_dropped").alias("metric"), F.sum("d").alias("value"))
     )
-    return o.unionByName(line_counts).select("metric", F.col("value").cast("bigint").alias("value"))
+    scoped = count(scoped_lines, "in_scope_lines")
+    out = o
+    for part in (raw, clean, dropped, scoped):
+        out = out.unionByName(part)
+    return out.select("metric", F.col("value").cast("bigint").alias("value"))
 
 
 # ---------------------------------------------------------------------------

@@ -387,13 +387,20 @@ def line_price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    done = _completed(spark, root, order_columns=("store_id", "create_month", "customer_id")).where(
-        F.col("customer_id").isNotNull()
+    """Segments of customers with completed orders of a known month; revenue from their clean lines."""
+    orders = current_orders(spark, root).where(
+        (F.col("current_status") == revenue.COMPLETED) & F.col("customer_id").isNotNull() & F.col("create_month").isNotNull()
     )
-    per_order = done.groupBy("customer_id", "order_id", "create_month").agg(F.sum("net_revenue").alias("r"))
-    summary = per_order.groupBy("customer_id").agg(
-        F.max("create_month").alias("last_month"),
-        F.count(F.lit(1)).alias("completed_orders"),
-        F.sum("r").alias("completed_revenue"),
+    per_order = lines.order_lines(order_items(spark, root), products(spark, root), orders, ()).groupBy("order_id").agg(
+        F.sum("net_revenue").alias("r")
+    )
+    summary = (
+        orders.join(per_order, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.max("create_month").alias("last_month"),
+            F.count(F.lit(1)).alias("completed_orders"),
+            F.sum("r").alias("completed_revenue"),
+        )
     )
     return learning.customer_segments(summary)

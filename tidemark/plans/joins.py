@@ -47,7 +47,10 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left", d
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    A global aggregate has exactly one row by construction, so broadcasting
-    it is bounded; the join is on a constant key.
+    A global aggregate has exactly one row by construction; it is read to
+    the driver (a bounded result) and its values are attached as typed
+    literals, so the plan needs no join at all.
     """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    row = one_row.first()
+    fields = {f.name: f.dataType for f in one_row.schema.fields}
+    return df.withColumns({name: F.lit(row[name]).cast(dtype) for name, dtype in fields.items()})

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.joins import with_one_row
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
@@ -22,21 +21,16 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     parts = counts.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
     in_part = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = parts.withColumn("_ahead", F.coalesce(F.sum("_n").over(in_part), F.lit(0)))
-    totals = local.groupBy("_part").agg(F.sum("_n").alias("_part_rows"))
-    # One row per partition: the prefix sum over partitions is a small, bounded table.
-    prefix = totals.groupBy().agg(
-        F.map_from_entries(F.collect_list(F.struct("_part", "_part_rows"))).alias("_sizes")
-    )
-    ranked = with_one_row(local, prefix).select(
-        value,
-        (
-            F.lit(1)
-            + F.col("_ahead")
-            + F.aggregate(
-                F.map_entries("_sizes"),
-                F.lit(0).cast("bigint"),
-                lambda acc, e: acc + F.when(e["key"] < F.col("_part"), e["value"]).otherwise(F.lit(0)),
-            )
-        ).cast("int").alias(rank_col),
+    # One row per range partition: a small, bounded table of partition sizes,
+    # turned into each partition's offset (rows in all earlier partitions).
+    sizes = sorted((r["_part"], r["_rows"]) for r in local.groupBy("_part").agg(F.sum("_n").alias("_rows")).collect())
+    offsets, seen = [], 0
+    for part, rows in sizes:
+        offsets.append((part, seen))
+        seen += rows
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
+    ranked = local.join(F.broadcast(offset_df), "_part").select(
+        value, (F.lit(1) + F.col("_offset") + F.col("_ahead")).cast("int").alias(rank_col)
     )
     return df.join(ranked, df[value].eqNullSafe(ranked[value]), "inner").drop(ranked[value])
