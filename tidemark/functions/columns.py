@@ -38,20 +38,20 @@ def resolved_status(op: str | Column, status: str | Column) -> Column:
     return F.when(_col(op) == "d", F.lit("deleted")).otherwise(normalize_status(status))
 
 
+def _parts(text: Column) -> list[Column]:
+    """The numbers of a date-time text, split once on its separators."""
+    pieces = F.split(text, "[-/: ]")
+    return [pieces[i].cast("int") for i in range(6)]
+
+
 def _year_first(text: Column) -> Column:
-    part = [F.regexp_extract(text, YEAR_FIRST, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        text.rlike(YEAR_FIRST),
-        F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
-    )
+    p = _parts(text)
+    return F.when(text.rlike(YEAR_FIRST), F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], p[5]))
 
 
 def _month_first(text: Column) -> Column:
-    part = [F.regexp_extract(text, MONTH_FIRST, i).cast("int") for i in range(1, 6)]
-    return F.when(
-        text.rlike(MONTH_FIRST),
-        F.try_make_timestamp_ntz(part[2], part[0], part[1], part[3], part[4], F.lit(0)),
-    )
+    p = _parts(text)
+    return F.when(text.rlike(MONTH_FIRST), F.try_make_timestamp_ntz(p[2], p[0], p[1], p[3], p[4], F.lit(0)))
 
 
 def parse_event_time(c: str | Column) -> Column:

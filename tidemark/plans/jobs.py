@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import approx, changelog, customers, learning, lines, quality, revenue
+from tidemark.operators import approx, baskets, changelog, customers, learning, lines, quality, revenue
 from tidemark.plans import refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers
@@ -404,3 +404,16 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return learning.customer_segments(summary)
+
+
+def _completed_baskets(spark: SparkSession, root: str) -> DataFrame:
+    done = current_orders(spark, root).where(F.col("current_status") == revenue.COMPLETED)
+    return baskets.baskets(lines.order_lines(order_items(spark, root), products(spark, root), done, ()))
+
+
+def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_product_pairs(_completed_baskets(spark, root))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_itemsets(_completed_baskets(spark, root))
