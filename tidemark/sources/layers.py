@@ -23,6 +23,7 @@ from tidemark.operators.changelog import current_orders
 from tidemark.operators.lines import clean_order_items
 from tidemark.operators.revenue import FACT_COLUMNS, COMPLETED, REPORT_MONTH, with_store_attributes
 from tidemark.schemas import MONEY_SUM, RAW_TABLES
+from tidemark.sources.layout import spread_by
 from tidemark.sources.tables import read_table
 
 
@@ -74,7 +75,7 @@ def publish_gold(spark: SparkSession, root: str) -> None:
         spark.read.parquet(paths["silver/clean_order_items"]),
         bronze(spark, root, "stores"),
     )
-    fact.repartition("create_month").write.mode("overwrite").partitionBy("create_month").parquet(
+    spread_by(fact, "create_month", "order_id").write.mode("overwrite").partitionBy("create_month").parquet(
         paths["gold/order_revenue_fact"]
     )
 
