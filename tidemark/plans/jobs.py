@@ -417,3 +417,10 @@ def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return baskets.frequent_itemsets(_completed_baskets(spark, root))
+
+
+def revenue_by_store_from_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the layers, then compute the flagship report from gold alone (month partitions pruned)."""
+    folder = run_folder(spark, "revenue_by_store_from_gold")
+    gold = layers.publish_order_layers(spark, root, folder)
+    return layers.revenue_by_store_from_gold(gold)
