@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import current_orders
-from tidemark.operators.lines import clean_order_items
+from tidemark.operators.lines import clean_order_items, unparseable_prices
 from tidemark.operators.revenue import FACT_COLUMNS, COMPLETED, REPORT_MONTH, with_store_attributes
 from tidemark.schemas import MONEY_SUM, RAW_TABLES
 from tidemark.sources.layout import spread_by
@@ -34,6 +34,7 @@ def layer_paths(root: str) -> dict[str, str]:
         {
             "silver/current_orders": f"{root}/silver/current_orders",
             "silver/clean_order_items": f"{root}/silver/clean_order_items",
+            "silver/_metrics/unparseable_prices": f"{root}/silver/_metrics/unparseable_prices",
             "gold/order_revenue_fact": f"{root}/gold/order_revenue_fact",
         }
     )
@@ -52,13 +53,17 @@ def bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def publish_silver(spark: SparkSession, root: str) -> None:
-    """Silver orders and lines from bronze; both are written partitioned on nothing but
-    clustered on ``order_id`` by their last exchange."""
+    """Silver orders and lines from bronze, plus the count of raw prices that did not parse.
+
+    Both tables come out clustered on ``order_id`` by their last exchange.
+    """
     paths = layer_paths(root)
     current_orders(bronze(spark, root, "order_events")).write.mode("overwrite").parquet(paths["silver/current_orders"])
-    clean_order_items(bronze(spark, root, "order_items"), bronze(spark, root, "products")).write.mode("overwrite").parquet(
+    raw_lines = bronze(spark, root, "order_items")
+    clean_order_items(raw_lines, bronze(spark, root, "products")).write.mode("overwrite").parquet(
         paths["silver/clean_order_items"]
     )
+    unparseable_prices(raw_lines).write.mode("overwrite").parquet(paths["silver/_metrics/unparseable_prices"])
 
 
 def fact_from_silver(orders: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
