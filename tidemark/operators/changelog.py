@@ -7,13 +7,14 @@ parsed event time, then the greater raw status, store and customer, then the
 op and raw event text, each descending with NULLs last. Timestamps and
 arrival order never outrank the sequence number.
 
-The whole state of an order is computed in one ``groupBy("order_id")``:
-``max`` of a struct whose fields follow the tie rule picks the latest event,
-and ``min`` of a struct over creates picks the first create. Spark orders
-structs field by field with NULL below any value, which is exactly "descending
-with NULLs last" for ``max``. There is no self-join of the log, and because
-``max``/``min`` are order-independent and idempotent the same aggregates merge
-incremental batches and streams (see :mod:`tidemark.plans.refresh`).
+An order's state is two structs whose fields follow the tie rule: the
+latest event (the greatest struct) and the first create (the least create
+struct). Spark orders structs field by field with NULL below any value,
+which is exactly "descending with NULLs last". The batch model takes them
+from one window over ``order_id`` (one shuffle and sort of the log, no
+self-join); incremental batches and streams merge the same structs with
+``max``/``min``, which are order-independent and idempotent (see
+:mod:`tidemark.plans.state`).
 """
 
 from __future__ import annotations
@@ -102,17 +103,42 @@ def order_state_columns(prefix: str = "") -> list[Column]:
     ]
 
 
+def latest_and_create(events: DataFrame) -> DataFrame:
+    """Per order, the latest-event struct ``latest`` and the first-create struct ``create``.
+
+    One window over ``order_id`` ordered by the tie-break struct, descending:
+    the first row is the latest event, and the minimum create struct over the
+    whole partition rides along in the same window. The log is shuffled and
+    sorted once; a struct aggregate would add a map-side sort that buys
+    little, since an order's events arrive spread over many files.
+    """
+    by_order = Window.partitionBy("order_id").orderBy(F.desc("latest"))
+    whole = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    keyed = with_event_time(events).select(
+        "order_id",
+        latest_key().alias("latest"),
+        F.when(F.col("op") == "c", create_key()).alias("_create"),
+    )
+    return (
+        keyed.select(
+            "order_id",
+            "latest",
+            F.row_number().over(by_order).alias("_rn"),
+            F.min("_create").over(whole).alias("create"),
+        )
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
+    )
+
+
 def order_state(events: DataFrame) -> DataFrame:
     """Current orders plus ``latest_status``: the latest event's own status, normalised.
 
     ``latest_status`` differs from ``current_status`` only for deletes,
     which carry a stale status that the delete rule overrides.
     """
-    return (
-        with_event_time(events)
-        .groupBy("order_id")
-        .agg(*order_state_aggs())
-        .select(*order_state_columns(), normalize_status(F.col("latest.order_status")).alias("latest_status"))
+    return latest_and_create(events).select(
+        *order_state_columns(), normalize_status(F.col("latest.order_status")).alias("latest_status")
     )
 
 
@@ -124,12 +150,7 @@ def current_orders(events: DataFrame) -> DataFrame:
     create keep a NULL month and fall out of monthly reports. Repeated
     deliveries change nothing.
     """
-    return (
-        with_event_time(events)
-        .groupBy("order_id")
-        .agg(*order_state_aggs())
-        .select(*order_state_columns())
-    )
+    return latest_and_create(events).select(*order_state_columns())
 
 
 def current_orders_as_of(events: DataFrame, as_of: dt.datetime) -> DataFrame:

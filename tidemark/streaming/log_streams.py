@@ -164,12 +164,13 @@ def stream_late_arrivals(
     ev = read_log_stream(spark, landing, files_per_batch).select(
         "store_id", "ingest_ts", F.to_date("ingest_ts").alias("ingest_date"), parse_event_time("event_ts").alias("t")
     )
-    lag_seconds = F.timestamp_diff("SECOND", F.col("t"), F.col("ingest_ts"))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("t"), F.col("ingest_ts"))
+    hour_us = 3600 * 1_000_000
     agg = ev.groupBy("store_id", "ingest_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(lag_seconds > 24 * 3600).alias("late"),
+        F.count_if(lag_us > 24 * hour_us).alias("late"),
         F.count_if(F.col("t").isNull()).alias("unknown_time"),
-        F.max(F.floor(lag_seconds / 3600)).cast("bigint").alias("max_lag_hours"),
+        F.max(F.floor(lag_us / hour_us)).cast("bigint").alias("max_lag_hours"),
     )
     return _stream_aggregate(spark, agg, root, ["store_id", "ingest_date"], stop_after).select(
         "store_id", "ingest_date", "events", "late", "unknown_time", "max_lag_hours"
