@@ -10,11 +10,10 @@ arrival order never outrank the sequence number.
 An order's state is two structs whose fields follow the tie rule: the
 latest event (the greatest struct) and the first create (the least create
 struct). Spark orders structs field by field with NULL below any value,
-which is exactly "descending with NULLs last". The batch model takes them
-from one window over ``order_id`` (one shuffle and sort of the log, no
-self-join); incremental batches and streams merge the same structs with
-``max``/``min``, which are order-independent and idempotent (see
-:mod:`tidemark.plans.state`).
+which is exactly "descending with NULLs last". The batch model, incremental
+batches and streams all take them with ``max``/``min`` aggregates, which are
+partial on the map side (a hot order is reduced before the shuffle),
+order-independent and idempotent (see :mod:`tidemark.plans.state`).
 """
 
 from __future__ import annotations
@@ -106,29 +105,12 @@ def order_state_columns(prefix: str = "") -> list[Column]:
 def latest_and_create(events: DataFrame) -> DataFrame:
     """Per order, the latest-event struct ``latest`` and the first-create struct ``create``.
 
-    One window over ``order_id`` ordered by the tie-break struct, descending:
-    the first row is the latest event, and the minimum create struct over the
-    whole partition rides along in the same window. The log is shuffled and
-    sorted once; a struct aggregate would add a map-side sort that buys
-    little, since an order's events arrive spread over many files.
+    One ``groupBy("order_id")`` with ``max``/``min`` of the tie-break
+    structs. The aggregate is partial on the map side, so an order with a
+    huge share of the log (a hot key) is reduced to one row per map task
+    before the shuffle instead of landing whole in one task.
     """
-    by_order = Window.partitionBy("order_id").orderBy(F.desc("latest"))
-    whole = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keyed = with_event_time(events).select(
-        "order_id",
-        latest_key().alias("latest"),
-        F.when(F.col("op") == "c", create_key()).alias("_create"),
-    )
-    return (
-        keyed.select(
-            "order_id",
-            "latest",
-            F.row_number().over(by_order).alias("_rn"),
-            F.min("_create").over(whole).alias("create"),
-        )
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    return with_event_time(events).groupBy("order_id").agg(*order_state_aggs())
 
 
 def order_state(events: DataFrame) -> DataFrame:

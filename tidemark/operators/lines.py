@@ -6,11 +6,10 @@ another id once the price and discount are cleaned, and whole rows delivered
 twice. Cleaning never removes a line for a suspect value; it flags it.
 
 De-duplication compares cleaned values and keeps the lowest
-``order_item_id`` in binary text order. The business key starts with
-``order_id``, so lines are hash-partitioned on ``order_id`` once: that one
-exchange serves the de-duplicating aggregate and any later join with the
-current orders, which the order aggregate also leaves partitioned on
-``order_id``.
+``order_item_id`` in binary text order. It is an aggregate on the whole
+business key, partial on the map side and shuffled on every key column, so
+the copies of one line and the lines of one huge order spread over tasks
+instead of landing in the one task of their ``order_id``.
 """
 
 from __future__ import annotations
@@ -141,7 +140,6 @@ def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """The silver lines model: one row per distinct business key, cleaned, flagged and enriched."""
     return (
         parse_lines(items)
-        .repartition("order_id")
         .transform(dedup_lines)
         .transform(enrich_products, products)
         .transform(flag_and_price)
@@ -152,18 +150,16 @@ def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
 def order_lines(items: DataFrame, products: DataFrame, orders: DataFrame, order_columns: tuple[str, ...]) -> DataFrame:
     """Clean lines of the given orders, with ``order_columns`` of their order attached.
 
-    Lines with no order in ``orders`` are dropped. Because ``order_id`` is
-    part of the duplicate key, joining before de-duplication gives the same
-    lines as cleaning everything first, but shuffles and sorts only the
-    lines of the orders wanted (a month, a status), and the join's
-    partitioning on ``order_id`` also serves the de-duplicating aggregate.
+    Lines with no order in ``orders`` are dropped. Lines are de-duplicated
+    first (the pre-aggregating dedup above) and then joined to the orders on
+    ``order_id``; the join is many-to-one, so adaptive execution may split a
+    hot order's lines over several tasks.
     """
-    attached = parse_lines(items).join(orders.select("order_id", *order_columns), "order_id", "inner")
-    return (
-        attached.transform(dedup_lines, order_columns)
-        .transform(enrich_products, products)
-        .transform(flag_and_price)
+    kept = dedup_lines(parse_lines(items))
+    attached = kept.join(orders.select("order_id", *order_columns), "order_id", "inner").select(
+        "order_item_id", *BUSINESS_KEY, "discount_was_null", *order_columns
     )
+    return attached.transform(enrich_products, products).transform(flag_and_price)
 
 
 def unparseable_prices(items: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tidemark.functions.columns import (
 from tidemark.operators.changelog import EVENT_COLUMNS, EVENT_TIME_SQL, LATEST_ORDER_SQL
 from tidemark.operators.lines import BUSINESS_KEY, clean_items_cte, parse_lines
 from tidemark.operators.revenue import COMPLETED, REPORT_MONTH, MODELS_SQL, SCOPED_SQL
+from tidemark.plans.joins import join_back
 from tidemark.schemas import MONEY_SUM
 
 
@@ -74,25 +75,21 @@ def line_value_profile(items: DataFrame) -> DataFrame:
 def duplicate_line_report(items: DataFrame) -> DataFrame:
     """Classify repeated lines: business-key duplicates (with survivor), redeliveries, product repeats.
 
-    Lines are partitioned on ``order_id`` once; the per-id aggregate and both
-    windows (by business key, by order and product) all cluster on keys that
-    start with ``order_id``, so no further exchange is planned.
+    Three aggregates (per id and key, per business key, per order and
+    product), each partial on the map side, are joined back many-to-one, so
+    no group of copies is gathered into one task and a hot key can be split
+    by adaptive execution.
     """
-    per_id = (
-        parse_lines(items)
-        .repartition("order_id")
-        .groupBy("order_item_id", *BUSINESS_KEY)
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    per_id = parse_lines(items).groupBy("order_item_id", *BUSINESS_KEY).agg(F.count(F.lit(1)).alias("rows"))
     key = F.struct(*BUSINESS_KEY)
-    by_key = Window.partitionBy(*BUSINESS_KEY)
-    by_product = Window.partitionBy("order_id", "product_id")
-    marked = per_id.select(
-        "order_item_id",
-        "rows",
-        F.count(F.lit(1)).over(by_key).alias("ids_on_key"),
-        F.min("order_item_id").over(by_key).alias("survivor"),
-        (F.min(key).over(by_product) != F.max(key).over(by_product)).alias("other_key"),
+    per_key = per_id.groupBy(*BUSINESS_KEY).agg(
+        F.count(F.lit(1)).alias("ids_on_key"), F.min("order_item_id").alias("survivor")
+    )
+    per_product = per_id.groupBy("order_id", "product_id").agg((F.min(key) != F.max(key)).alias("other_key"))
+    marked = (
+        join_back(per_id, per_key, BUSINESS_KEY)
+        .transform(join_back, per_product, ("order_id", "product_id"))
+        .select("order_item_id", "rows", "ids_on_key", "survivor", "other_key")
     )
     cls = (
         F.when(F.col("ids_on_key") > 1, "business_duplicate")
@@ -128,12 +125,11 @@ def create_event_check(events: DataFrame) -> DataFrame:
 def sequence_gap_check(events: DataFrame) -> DataFrame:
     """Orders whose sequence conflicts, does not start at 1, or has gaps (first match wins).
 
-    Three aggregates (event variants, sequence numbers, orders) run after one
-    partitioning on ``order_id`` and need no further exchange.
+    Three aggregates (event variants, sequence numbers, orders), each partial
+    on the map side, so repeated deliveries are combined before any shuffle.
     """
     variants = (
         events.select(*EVENT_COLUMNS)
-        .repartition("order_id")
         .distinct()
         .groupBy("order_id", "event_seq")
         .agg(F.count(F.lit(1)).alias("variants"))
@@ -162,17 +158,21 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     An event is the set of rows equal in all columns but ``ingest_ts``; a late
     replay arrives more than an hour after the event's first delivery.
     """
-    per_event = events.groupBy(*EVENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("ingest_ts").alias("first_ingest"),
-        F.collect_list("ingest_ts").alias("arrivals"),
+    first = events.groupBy(*EVENT_COLUMNS).agg(F.min("ingest_ts").alias("first_ingest"))
+    late = F.col("ingest_ts") > F.col("first_ingest") + F.expr("INTERVAL 1 HOUR")
+    # Every row meets its event's first delivery in a many-to-one join; the
+    # per-event aggregates below are partial, so no event's rows are gathered.
+    arrivals = join_back(events, first, EVENT_COLUMNS).select(
+        *EVENT_COLUMNS, late.alias("late")
+    )
+    per_event = arrivals.groupBy(*EVENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late")
     )
-    late = F.size(F.filter("arrivals", lambda t: t > F.col("first_ingest") + F.expr("INTERVAL 1 HOUR")))
     return per_event.groupBy("store_id").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("distinct_events"),
         (F.sum("rows") - F.count(F.lit(1))).alias("extra_deliveries"),
-        F.sum(late).cast("bigint").alias("late_replays"),
+        F.sum("late").cast("bigint").alias("late_replays"),
     )
 
 
@@ -246,7 +246,6 @@ def model_assertions(orders: DataFrame, clean_lines: DataFrame, items: DataFrame
     )
     raw = (
         items.select("order_id", "order_item_id", F.col("discount_amount").isNull().alias("raw_null"))
-        .repartition("order_id")
         .dropDuplicates(["order_id", "order_item_id"])
     )
     unflagged = F.col("raw_null") & (F.col("discount_amount").isNull() | ~F.coalesce(F.col("discount_was_null"), F.lit(False)))
