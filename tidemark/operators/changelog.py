@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import normalize_status, parse_event_time, resolved_status
+from tidemark.plans.joins import join_back
+from tidemark.plans.sequence import next_and_previous
 
 #: The nine columns of the current-orders model, in order.
 CURRENT_ORDER_COLUMNS = (
@@ -174,24 +176,31 @@ def status_changes_between(events: DataFrame, before: dt.datetime, after: dt.dat
 def order_status_history(events: DataFrame) -> DataFrame:
     """Type-2 history: every distinct event with its resolved status and the range it was current.
 
-    Re-deliveries are removed first. ``next_seq`` is the smallest greater
-    sequence of the same order (a RANGE frame starting one above the row), and
-    ``is_current`` marks the event that :func:`current_orders` picks.
+    Re-deliveries are removed first (a partial aggregate). ``next_seq`` is
+    the smallest greater sequence of the same order, taken along the
+    order's distinct sequence numbers by
+    :func:`tidemark.plans.sequence.next_and_previous`; ``is_current`` marks
+    the event that :func:`current_orders` picks (the order's greatest
+    tie-break struct, joined back). No order is gathered into one task.
     """
-    distinct = with_event_time(events.select(*EVENT_COLUMNS).repartition("order_id").dropDuplicates(list(EVENT_COLUMNS)))
-    by_order = Window.partitionBy("order_id").orderBy("event_seq")
-    above = by_order.rangeBetween(1, Window.unboundedFollowing)
-    whole = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return distinct.select(
-        "order_id",
-        "event_seq",
-        "op",
-        resolved_status("op", "order_status").alias("status"),
-        "store_id",
-        "customer_id",
-        "event_time",
-        F.min("event_seq").over(above).alias("next_seq"),
-        (latest_key() == F.max(latest_key()).over(whole)).alias("is_current"),
+    distinct = with_event_time(events.select(*EVENT_COLUMNS).dropDuplicates(list(EVENT_COLUMNS)))
+    seqs = distinct.where(F.col("order_id").isNotNull() & F.col("event_seq").isNotNull()).select("order_id", "event_seq").distinct()
+    nexts = next_and_previous(seqs, "order_id", "event_seq", "event_seq").select("order_id", "event_seq", "next_event_seq")
+    latest = distinct.groupBy("order_id").agg(F.max(latest_key()).alias("_latest"))
+    return (
+        join_back(distinct, nexts, ("order_id", "event_seq"), "left")
+        .transform(join_back, latest, ("order_id",))
+        .select(
+            "order_id",
+            "event_seq",
+            "op",
+            resolved_status("op", "order_status").alias("status"),
+            "store_id",
+            "customer_id",
+            "event_time",
+            F.col("next_event_seq").alias("next_seq"),
+            (latest_key() == F.col("_latest")).alias("is_current"),
+        )
     )
 
 
@@ -199,26 +208,25 @@ def status_transition_counts(events: DataFrame) -> DataFrame:
     """Count moves between resolved statuses from one event sequence to the next.
 
     Per order and sequence number one event is chosen by the latest-event tie
-    rule; consecutive chosen events form a transition. Orders with a
+    rule (a partial struct aggregate); the previous step's status comes from
+    :func:`tidemark.plans.sequence.next_and_previous`. Orders with a
     transition are counted in a second, pre-aggregated step instead of a
     DISTINCT, so no order list is gathered per pair.
     """
     per_seq = (
-        with_event_time(events)
-        .repartition("order_id")
+        with_event_time(events.where(F.col("order_id").isNotNull() & F.col("event_seq").isNotNull()))
         .groupBy("order_id", "event_seq")
         .agg(F.max(latest_key()).alias("e"))
-        .select("order_id", "event_seq", resolved_status(F.col("e.op"), F.col("e.order_status")).alias("status"))
+        .select(
+            "order_id",
+            "event_seq",
+            F.struct(resolved_status(F.col("e.op"), F.col("e.order_status")).alias("status")).alias("step"),
+        )
     )
-    step = Window.partitionBy("order_id").orderBy("event_seq")
-    moves = per_seq.select(
-        "order_id",
-        F.lag("status").over(step).alias("from_status"),
-        F.col("status").alias("to_status"),
-        F.row_number().over(step).alias("n"),
-    ).where(F.col("n") > 1)
+    # ``prev_step`` is a NULL struct only for an order's first step.
+    moves = next_and_previous(per_seq, "order_id", "event_seq", "step").where(F.col("prev_step").isNotNull())
     return (
-        moves.groupBy("from_status", "to_status", "order_id")
+        moves.groupBy(F.col("prev_step.status").alias("from_status"), F.col("step.status").alias("to_status"), "order_id")
         .count()
         .groupBy("from_status", "to_status")
         .agg(F.sum("count").alias("transitions"), F.count(F.lit(1)).alias("orders"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -24,6 +24,7 @@ from tidemark.operators.changelog import EVENT_COLUMNS, EVENT_TIME_SQL, LATEST_O
 from tidemark.operators.lines import BUSINESS_KEY, clean_items_cte, parse_lines
 from tidemark.operators.revenue import COMPLETED, REPORT_MONTH, MODELS_SQL, SCOPED_SQL
 from tidemark.plans.joins import join_back
+from tidemark.plans.sequence import min_after
 from tidemark.schemas import MONEY_SUM
 
 
@@ -177,14 +178,21 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 
 
 def out_of_order_arrivals(events: DataFrame) -> DataFrame:
-    """Rows that arrived after a higher-sequence row of the same order, per store."""
-    higher = Window.partitionBy("order_id").orderBy("event_seq").rangeBetween(1, Window.unboundedFollowing)
-    flagged = events.select(
-        "store_id",
-        "order_id",
-        (F.min("ingest_ts").over(higher) < F.col("ingest_ts")).alias("late"),
+    """Rows that arrived after a higher-sequence row of the same order, per store.
+
+    Each (order, sequence) step keeps its first arrival (a partial
+    aggregate); the earliest arrival among later steps comes from
+    :func:`tidemark.plans.sequence.min_after`, and rows meet it in a
+    many-to-one join, so no order is gathered into one task.
+    """
+    steps = (
+        events.where(F.col("order_id").isNotNull() & F.col("event_seq").isNotNull())
+        .groupBy("order_id", "event_seq")
+        .agg(F.min("ingest_ts").alias("first_in"))
     )
-    late = F.coalesce(F.col("late"), F.lit(False))
+    later = min_after(steps, "order_id", "event_seq", "first_in", "later_in").select("order_id", "event_seq", "later_in")
+    flagged = join_back(events.select("store_id", "order_id", "event_seq", "ingest_ts"), later, ("order_id", "event_seq"), "left")
+    late = F.coalesce(F.col("later_in") < F.col("ingest_ts"), F.lit(False))
     return flagged.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("out_of_order"),
