@@ -2,11 +2,14 @@
 
 Plain Parquet has no row-level MERGE, so a keyed table is partitioned into
 hash buckets of its key. A batch reads only the buckets it touches, merges,
-stages the result, and replaces exactly those buckets with dynamic partition
-overwrite; untouched buckets are never rewritten. The merge functions used
+and replaces exactly those buckets with dynamic partition overwrite, which
+writes the new files aside and swaps the touched bucket folders in only when
+the job commits; untouched buckets are never rewritten. Each bucket is
+written by a fixed number of key slices, so a run adds a bounded number of
+files per bucket however many tasks the merge had. The merge functions used
 here are idempotent (max/min of tie-break structs, or replace-by-key), so a
-batch that is applied twice, or re-run after a failure between bucket
-replacements, gives the same table. One writer per table is assumed.
+batch that is applied twice gives the same table. One writer per table is
+assumed.
 
 Marks (how far a table has been brought) are one-row Parquet tables written
 only after the data they describe.
@@ -15,7 +18,6 @@ only after the data they describe.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pyspark.errors import AnalysisException
 from tidemark.operators.changelog import order_state_aggs, order_state_columns, with_event_time
 
 BUCKET = "bucket"
+SLICE = "_slice"
 #: Hash buckets of a keyed table. Size it so one bucket is a few hundred MB of
 #: state; a batch then rewrites only the buckets its keys fall in.
 DEFAULT_BUCKETS = 16
@@ -33,6 +36,17 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def slices_per_bucket(spark: SparkSession, buckets: int) -> int:
+    """Write tasks per bucket: the shuffle partitions shared out over the buckets."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, partitions // buckets)
+
+
+def with_slice(df: DataFrame, key: Column, slices: int) -> DataFrame:
+    """Add the write slice of ``key`` within its bucket (a second, independent hash)."""
+    return df.withColumn(SLICE, F.pmod(F.hash(key), F.lit(slices)).cast("int"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path``."""
     try:
@@ -42,12 +56,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def replace_buckets(spark: SparkSession, path: str, merged: DataFrame, staging_root: str) -> None:
-    """Stage ``merged`` (touched buckets only), then overwrite just those buckets at ``path``."""
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+def replace_buckets(path: str, merged: DataFrame) -> None:
+    """Overwrite just the buckets present in ``merged`` at ``path``.
+
+    ``merged`` must already be hash-partitioned on (bucket, slice), so each
+    task writes one slice of one bucket. Reading the touched buckets of
+    ``path`` in the same job is safe: dynamic overwrite replaces them only at
+    commit, after every task has read them.
+    """
     (
-        spark.read.parquet(staging)
+        merged.drop(SLICE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -73,13 +91,22 @@ def order_state_rows(events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataF
     )
 
 
-def merge_order_state(rows: DataFrame) -> DataFrame:
-    """Merge state rows of the same order: max latest, min create (order-independent, idempotent)."""
-    return rows.groupBy(BUCKET, "order_id").agg(F.max("latest").alias("latest"), F.min("create").alias("create"))
+def merge_order_state(rows: DataFrame, slices: int = 1) -> DataFrame:
+    """Merge state rows of the same order: max latest, min create (order-independent, idempotent).
+
+    The one shuffle is on (bucket, slice), which also lays the rows out for
+    :func:`replace_buckets`.
+    """
+    sliced = with_slice(rows, F.col("order_id"), slices)
+    return (
+        sliced.repartition(BUCKET, SLICE)
+        .groupBy(BUCKET, SLICE, "order_id")
+        .agg(F.max("latest").alias("latest"), F.min("create").alias("create"))
+    )
 
 
 def upsert_order_state(
-    spark: SparkSession, state_path: str, staging_root: str, events: DataFrame, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, state_path: str, events: DataFrame, buckets: int = DEFAULT_BUCKETS
 ) -> list[int]:
     """Apply arrived events to the persisted order state; returns the buckets rewritten."""
     new = order_state_rows(events, buckets).persist()
@@ -91,7 +118,7 @@ def upsert_order_state(
         if _exists(spark, state_path):
             old = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
             merged = old.select(*new.columns).unionByName(new)
-        replace_buckets(spark, state_path, merge_order_state(merged), staging_root)
+        replace_buckets(state_path, merge_order_state(merged, slices_per_bucket(spark, buckets)))
         return touched
     finally:
         new.unpersist()
@@ -111,7 +138,7 @@ def key_text(keys: list[str]) -> Column:
 
 
 def replace_by_key(
-    spark: SparkSession, path: str, staging_root: str, rows: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, path: str, rows: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Upsert ``rows`` into the table at ``path``: a row replaces the stored row of its key."""
     new = rows.withColumn("_key", key_text(keys)).withColumn(BUCKET, bucket_of(F.col("_key"), buckets)).persist()
@@ -124,7 +151,8 @@ def replace_by_key(
             old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
             kept = old.join(new.select("_key"), "_key", "left_anti")
             merged = kept.select(*new.columns).unionByName(new)
-        replace_buckets(spark, path, merged, staging_root)
+        merged = with_slice(merged, F.col("_key"), slices_per_bucket(spark, buckets))
+        replace_buckets(path, merged.repartition(BUCKET, SLICE))
     finally:
         new.unpersist()
 

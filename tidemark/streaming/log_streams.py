@@ -107,9 +107,9 @@ def stream_revenue_by_store_month(
 # -- keyed aggregates -------------------------------------------------------
 
 
-def _upsert_sink(spark: SparkSession, path: str, staging: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def _upsert_sink(spark: SparkSession, path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        st.replace_by_key(spark, path, staging, batch, keys)
+        st.replace_by_key(spark, path, batch, keys)
 
     return sink
 
@@ -121,7 +121,7 @@ def _stream_aggregate(
     path = f"{root}/table"
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_guard(_upsert_sink(spark, path, f"{root}/_staging", keys), stop_after))
+        .foreachBatch(_guard(_upsert_sink(spark, path, keys), stop_after))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
