@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
     """Add ``rank_col``: 1 + rows with a strictly better ``value``; NULLs rank last."""
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+    # The input is read three times (range bounds, partition sizes, the final
+    # join); a reliable checkpoint in the shared folder computes it once.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     parts = counts.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
     in_part = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
