@@ -7,20 +7,17 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from tidemark.session import local_session
+from tidemark.session import checkpoint_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="tidemark-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidemark-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # A session without a shared folder gets a private one for this run.
+    checkpoint_root(session)
     yield session
 
 

@@ -80,7 +80,7 @@ def publish_gold(spark: SparkSession, root: str) -> None:
         spark.read.parquet(paths["silver/clean_order_items"]),
         bronze(spark, root, "stores"),
     )
-    spread_by(fact, "create_month", "order_id").write.mode("overwrite").partitionBy("create_month").parquet(
+    spread_by(fact, "create_month").write.mode("overwrite").partitionBy("create_month").parquet(
         paths["gold/order_revenue_fact"]
     )
 

@@ -3,30 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Session setting: files written per value of a partition column (a day, a month).
-FILES_PER_PARTITION_CONF = "tidemark.write.filesPerPartition"
 
+def spread_by(df: DataFrame, part_col: str) -> DataFrame:
+    """Lay rows out for a write partitioned by ``part_col``, sized by adaptive execution.
 
-def files_per_partition(df: DataFrame) -> int:
-    """Configured files per partition value, else one per eight shuffle partitions."""
-    conf = df.sparkSession.conf
-    value = conf.get(FILES_PER_PARTITION_CONF, None)
-    if value:
-        return max(1, int(value))
-    return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")) // 8)
-
-
-def spread_by(df: DataFrame, part_col: str, *keys: str) -> DataFrame:
-    """Hash-partition on the partition column plus a deterministic slice of ``keys``.
-
-    Each value of ``part_col`` is written by ``files_per_partition`` tasks, so
-    a value holding a large share of the rows (a busy month, a replay day) is
-    split rather than written by one task. The slice is a hash of the row's
-    keys, not a random number, so a retried task writes the same rows.
+    A ``rebalance`` on the partition column groups each value's rows
+    together; adaptive execution then merges small values into one task and
+    splits a value holding a large share of the rows (a busy month, a replay
+    day) into tasks of the advisory partition size. Files per value follow
+    the data: one for a quiet day, many for a hot one. Needs
+    ``spark.sql.adaptive.enabled`` (the default); without it a value is
+    written by one task.
     """
-    k = files_per_partition(df)
-    if k == 1:
-        return df.repartition(part_col)
-    return df.repartition(F.col(part_col), F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(k)))
+    return df.hint("rebalance", part_col)
