@@ -13,9 +13,9 @@ import pandas as pd
 TABLES = ("order_events", "order_items", "products", "stores")
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
+def duck(root: str, *tables: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in tables or TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{os.path.join(root, t + '.parquet')}')")
     return con
 
