@@ -142,7 +142,8 @@ def fit(labelled: DataFrame, clusters: int = 6, sample: int = 1000, min_cosine:
     first = Window.partitionBy("lang").orderBy("place")
     keys = labelled.select("lang", place.alias("place")).withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
     last = keys.groupBy("lang").agg(F.max("place").alias("last"))
-    chosen = labelled.join(last, "lang").where(place <= F.col("last")).select("lang", "text", place.alias("place"))
+    # One row for each language, as the model itself has.
+    chosen = labelled.join(F.broadcast(last), "lang").where(place <= F.col("last")).select("lang", "text", place.alias("place"))
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
         points = vectors(texts.sort_values(["place", "text"])["text"], idf)
