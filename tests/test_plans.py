@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tidemark.operators import changelog
 from tidemark.plans import jobs
@@ -45,9 +46,7 @@ def test_no_python_and_no_cartesian(spark, sf_small):
 
 
 def test_current_orders_scans_log_once_and_prunes_columns(spark, sf_small):
-    text = _formatted(jobs.current_orders(spark, sf_small))
-    import re
-
+    text = _formatted(changelog.current_orders(order_events(spark, sf_small)))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     assert "ingest_ts" not in text.split("ReadSchema:")[1].split("\n")[0]
 
@@ -73,7 +72,7 @@ def test_scoped_report_shuffles_lines_once(spark, sf_small):
         plan = _formatted(jobs.revenue_by_store(spark, sf_small))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Lines: one exchange on order_id serves the join and de-duplication;
-    # events: one exchange for the order aggregate; then the small report shuffles.
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
-    assert len(exchanges) <= 3, exchanges
+    # Lines move once, for the join with the month's orders; de-duplication comes after it and needs no exchange.
+    exchanges = re.findall(r"^Arguments: hashpartitioning\((.*?), \d+\)", plan, re.M)
+    by_order = [keys for keys in exchanges if keys.startswith("order_id")]
+    assert len(by_order) == 2 and all("," not in keys for keys in by_order), exchanges

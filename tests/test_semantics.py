@@ -99,6 +99,28 @@ def test_global_rank_matches_rank(spark):
     assert got == {"P7": 1, "P0": 2, "P2": 2, "P1": 4, "P5": 4, "P4": 6, "P3": 7, "P6": 7}
 
 
+def test_global_rank_over_many_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.ranking import global_rank
+
+    value = F.when(F.col("id") % 50 > 0, F.xxhash64("id") % 9000)
+    df = spark.range(20_000).select("id", value.alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["id"]: r["rank"] for r in global_rank(df, "v").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranked = df.withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("v"))))
+    assert got == {r["id"]: r["rank"] for r in ranked.collect()}
+
+
+def test_total_row_without_lines_in_scope(spark):
+    nothing = spark.createDataFrame([], "store_id string, net_revenue decimal(38,2)")
+    assert [tuple(r) for r in revenue.revenue_with_total(nothing).collect()] == [(None, True, None)]
+
+
 def test_model_assertions_fail_on_broken_models(spark):
     ev = R.events(spark, R.LOG)
     it, pr = R.items(spark, R.LINES), R.products(spark, R.PRODUCT_ROWS)

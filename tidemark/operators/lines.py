@@ -150,16 +150,12 @@ def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
 def order_lines(items: DataFrame, products: DataFrame, orders: DataFrame, order_columns: tuple[str, ...]) -> DataFrame:
     """Clean lines of the given orders, with ``order_columns`` of their order attached.
 
-    Lines with no order in ``orders`` are dropped. Lines are de-duplicated
-    first (the pre-aggregating dedup above) and then joined to the orders on
-    ``order_id``; the join is many-to-one, so adaptive execution may split a
-    hot order's lines over several tasks.
+    Lines with no order in ``orders`` are dropped first, so only the lines of
+    those orders are de-duplicated and looked up. The join is many-to-one, and
+    copies of a line have the same order, so the order's columns ride along.
     """
-    kept = dedup_lines(parse_lines(items))
-    attached = kept.join(orders.select("order_id", *order_columns), "order_id", "inner").select(
-        "order_item_id", *BUSINESS_KEY, "discount_was_null", *order_columns
-    )
-    return attached.transform(enrich_products, products).transform(flag_and_price)
+    scoped = parse_lines(items).join(orders.select("order_id", *order_columns), "order_id", "inner")
+    return dedup_lines(scoped, order_columns).transform(enrich_products, products).transform(flag_and_price)
 
 
 def unparseable_prices(items: DataFrame) -> DataFrame:

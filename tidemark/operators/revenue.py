@@ -101,11 +101,11 @@ def top_category_per_store(lines: DataFrame) -> DataFrame:
 
 
 def revenue_with_total(lines: DataFrame) -> DataFrame:
-    """Store revenue plus one grand-total row (store NULL, ``is_total`` true)."""
-    return (
-        lines.rollup("store_id")
-        .agg(_sum_money("net_revenue").alias("net_revenue"), F.grouping("store_id").alias("_g"))
-        .select("store_id", (F.col("_g") == 1).alias("is_total"), "net_revenue")
+    """Store revenue plus one grand-total row (store NULL, ``is_total`` true), also when no line is in scope."""
+    by_store = lines.groupBy("store_id").agg(_sum_money("net_revenue").alias("net_revenue"))
+    total = by_store.agg(_sum_money("net_revenue").alias("net_revenue"))
+    return by_store.select("store_id", F.lit(False).alias("is_total"), "net_revenue").unionByName(
+        total.select(F.lit(None).cast("string").alias("store_id"), F.lit(True).alias("is_total"), "net_revenue")
     )
 
 

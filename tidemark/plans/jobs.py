@@ -39,14 +39,31 @@ def _completed(spark: SparkSession, root: str, order_columns=("store_id", "creat
 # -- models ----------------------------------------------------------------
 
 
-def current_orders(spark: SparkSession, root: str) -> DataFrame:
+def _orders(spark: SparkSession, root: str) -> DataFrame:
     return changelog.current_orders(order_events(spark, root))
 
 
-def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.clean_order_items(order_items(spark, root), products(spark, root))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver current-orders table and return it."""
+    return _written(_orders(spark, root), f"{run_folder(spark, 'current_orders')}/silver/current_orders")
+
+
+def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver clean-lines table, and beside it the count of unparseable prices; return the lines."""
+    silver = f"{run_folder(spark, 'clean_order_items')}/silver"
+    _written(lines.unparseable_prices(order_items(spark, root)), f"{silver}/_metrics/unparseable_prices")
+    return _written(_lines(spark, root), f"{silver}/clean_order_items")
+
+
 def order_revenue_fact(spark: SparkSession, root: str) -> DataFrame:
     orders = changelog.current_orders(order_events(spark, root))
     return revenue.order_revenue_fact(orders, order_items(spark, root), products(spark, root), stores(spark, root))
@@ -162,15 +179,15 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_mix(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.order_status_mix(current_orders(spark, root))
+    return revenue.order_status_mix(_orders(spark, root))
 
 
 def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.refund_rate_by_store(current_orders(spark, root))
+    return revenue.refund_rate_by_store(_orders(spark, root))
 
 
 def store_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.store_coverage(current_orders(spark, root), stores(spark, root))
+    return revenue.store_coverage(_orders(spark, root), stores(spark, root))
 
 
 # -- quality ---------------------------------------------------------------
@@ -216,8 +233,11 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_assertions(spark: SparkSession, root: str) -> DataFrame:
-    items = order_items(spark, root)
-    return quality.model_assertions(current_orders(spark, root), lines.clean_order_items(items, products(spark, root)), items)
+    """Write the counts of violations; fail when there is one."""
+    counts = quality.model_assertions(_orders(spark, root), _lines(spark, root), order_items(spark, root))
+    written = _written(counts, run_folder(spark, "model_assertions"))
+    quality.raise_on_violations(written)
+    return written
 
 
 def delete_rule_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -230,17 +250,17 @@ def delete_rule_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_product_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_product_lines(clean_order_items(spark, root))
+    return quality.orphan_product_lines(_lines(spark, root))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_order_lines(clean_order_items(spark, root), order_events(spark, root))
+    return quality.orphan_order_lines(_lines(spark, root), order_events(spark, root))
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
     items = order_items(spark, root)
     return quality.control_totals(
-        current_orders(spark, root), items, clean_order_items(spark, root), _scoped(spark, root)
+        _orders(spark, root), items, _lines(spark, root), _scoped(spark, root)
     )
 
 
@@ -248,7 +268,7 @@ def control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    orders = current_orders(spark, root)
+    orders = _orders(spark, root)
     done = orders.where(F.col("current_status") == revenue.COMPLETED)
     per_order = (
         lines.order_lines(order_items(spark, root), products(spark, root), done, ())
@@ -259,11 +279,11 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
-    return customers.repeat_customer_rate(current_orders(spark, root))
+    return customers.repeat_customer_rate(_orders(spark, root))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_cohort_retention(current_orders(spark, root))
+    return customers.customer_cohort_retention(_orders(spark, root))
 
 
 # -- layers, landing and incremental runs ----------------------------------
@@ -325,7 +345,7 @@ def stream_current_orders(spark: SparkSession, root: str) -> DataFrame:
 def stream_revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     landing, folder = _landed_log(spark, root, "stream_revenue_by_store_month")
     lines_path = f"{folder}/silver/clean_order_items"
-    clean_order_items(spark, root).write.mode("overwrite").parquet(lines_path)
+    _lines(spark, root).write.mode("overwrite").parquet(lines_path)
     return log_streams.stream_revenue_by_store_month(spark, landing, folder, spark.read.parquet(lines_path))
 
 
@@ -353,7 +373,7 @@ def hourly_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_customers(current_orders(spark, root))
+    return approx.approx_distinct_customers(_orders(spark, root))
 
 
 def approx_ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -365,11 +385,11 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_products(clean_order_items(spark, root))
+    return approx.approx_top_products(_lines(spark, root))
 
 
 def order_completion_model(spark: SparkSession, root: str) -> DataFrame:
-    orders = current_orders(spark, root)
+    orders = _orders(spark, root)
     order_lines = lines.order_lines(order_items(spark, root), products(spark, root), orders, ())
     return learning.order_completion_model(learning.order_features(orders, order_lines))
 
@@ -380,7 +400,7 @@ def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def line_price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Score every clean line of a logged order against its product-and-store peers."""
-    orders = current_orders(spark, root)
+    orders = _orders(spark, root)
     return learning.line_price_anomaly_model(
         lines.order_lines(order_items(spark, root), products(spark, root), orders, ("store_id",))
     )
@@ -388,7 +408,7 @@ def line_price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segments of customers with completed orders of a known month; revenue from their clean lines."""
-    orders = current_orders(spark, root).where(
+    orders = _orders(spark, root).where(
         (F.col("current_status") == revenue.COMPLETED) & F.col("customer_id").isNotNull() & F.col("create_month").isNotNull()
     )
     per_order = lines.order_lines(order_items(spark, root), products(spark, root), orders, ()).groupBy("order_id").agg(
@@ -407,7 +427,7 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _completed_baskets(spark: SparkSession, root: str) -> DataFrame:
-    done = current_orders(spark, root).where(F.col("current_status") == revenue.COMPLETED)
+    done = _orders(spark, root).where(F.col("current_status") == revenue.COMPLETED)
     return baskets.baskets(lines.order_lines(order_items(spark, root), products(spark, root), done, ()))
 
 

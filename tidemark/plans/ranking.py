@@ -4,7 +4,9 @@
 task. Here the rank of a value is 1 plus the number of rows strictly ahead of
 it in the ordering: distinct values are counted, range-partitioned in rank
 order, and each partition adds the counts of the partitions before it (one
-small row per partition) to a running count of its own.
+small row per partition) to a running count of its own. The partitioned counts
+are checkpointed: range bounds come from a sample, so computing them again could
+deal the values out differently.
 """
 
 from __future__ import annotations
@@ -15,18 +17,17 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint_root
 
 
-
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
     """Add ``rank_col``: 1 + rows with a strictly better ``value``; NULLs rank last."""
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    # The input is read three times (range bounds, partition sizes, the final
-    # join); a reliable checkpoint in the shared folder computes it once.
+    # The input is read for the counts and for the final join; a reliable
+    # checkpoint in the shared folder computes it once.
     checkpoint_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     parts = counts.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
     in_part = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = parts.withColumn("_ahead", F.coalesce(F.sum("_n").over(in_part), F.lit(0)))
+    local = parts.withColumn("_ahead", F.coalesce(F.sum("_n").over(in_part), F.lit(0))).checkpoint(eager=True)
     # One row per range partition: a small, bounded table of partition sizes,
     # turned into each partition's offset (rows in all earlier partitions).
     sizes = sorted((r["_part"], r["_rows"]) for r in local.groupBy("_part").agg(F.sum("_n").alias("_rows")).collect())
