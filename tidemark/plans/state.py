@@ -6,25 +6,17 @@ and replaces exactly those buckets with dynamic partition overwrite, which
 writes the new files aside and swaps the touched bucket folders in only when
 the job commits; untouched buckets are never rewritten. Each bucket is
 written by a fixed number of key slices, so a run adds a bounded number of
-files per bucket however many tasks the merge had. The merge functions used
-here are idempotent (max/min of tie-break structs, or replace-by-key), so a
-batch that is applied twice gives the same table. One writer per table is
-assumed.
-
-Marks (how far a table has been brought) are one-row Parquet tables written
-only after the data they describe.
+files per bucket however many tasks the merge had. Rows replace those with the
+same key, so a batch that is applied twice gives the same table. One writer per
+table is assumed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tidemark.operators.changelog import order_state_aggs, order_state_columns, with_event_time
-
 BUCKET = "bucket"
 SLICE = "_slice"
 #: Hash buckets of a keyed table. Size it so one bucket is a few hundred MB of
@@ -78,57 +70,6 @@ def touched_buckets(batch: DataFrame) -> list[int]:
     return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
 
 
-# -- current orders --------------------------------------------------------
-
-
-def order_state_rows(events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per order in ``events``: its latest-event and first-create structs, with its bucket."""
-    return (
-        with_event_time(events)
-        .groupBy("order_id")
-        .agg(*order_state_aggs())
-        .withColumn(BUCKET, bucket_of(F.col("order_id"), buckets))
-    )
-
-
-def merge_order_state(rows: DataFrame, slices: int = 1) -> DataFrame:
-    """Merge state rows of the same order: max latest, min create (order-independent, idempotent).
-
-    The one shuffle is on (bucket, slice), which also lays the rows out for
-    :func:`replace_buckets`.
-    """
-    sliced = with_slice(rows, F.col("order_id"), slices)
-    return (
-        sliced.repartition(BUCKET, SLICE)
-        .groupBy(BUCKET, SLICE, "order_id")
-        .agg(F.max("latest").alias("latest"), F.min("create").alias("create"))
-    )
-
-
-def upsert_order_state(
-    spark: SparkSession, state_path: str, events: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> list[int]:
-    """Apply arrived events to the persisted order state; returns the buckets rewritten."""
-    new = order_state_rows(events, buckets).persist()
-    try:
-        touched = touched_buckets(new)
-        if not touched:
-            return []
-        merged = new
-        if _exists(spark, state_path):
-            old = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
-            merged = old.select(*new.columns).unionByName(new)
-        replace_buckets(state_path, merge_order_state(merged, slices_per_bucket(spark, buckets)))
-        return touched
-    finally:
-        new.unpersist()
-
-
-def current_orders_from_state(state: DataFrame) -> DataFrame:
-    """The current-orders model from persisted state rows."""
-    return state.select(*order_state_columns())
-
-
 # -- replace-by-key tables -------------------------------------------------
 
 
@@ -155,19 +96,3 @@ def replace_by_key(
         replace_buckets(path, merged.repartition(BUCKET, SLICE))
     finally:
         new.unpersist()
-
-
-# -- marks -----------------------------------------------------------------
-
-
-def read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
-    """The stored ingestion mark, or None before the first committed run."""
-    if not _exists(spark, path):
-        return None
-    rows = spark.read.parquet(path).collect()
-    return rows[0]["upto"] if rows else None
-
-
-def write_mark(spark: SparkSession, path: str, upto: dt.datetime) -> None:
-    """Store the mark; call only after every write it covers has succeeded."""
-    spark.createDataFrame([(upto,)], "upto timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(path)

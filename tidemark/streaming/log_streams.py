@@ -10,9 +10,9 @@ Late events of any age must be applied, so no job here sets an event-time
 watermark that could drop them. Two patterns are used:
 
 * Keyed state that must live as long as the data (current orders, revenue,
-  de-duplicated events) is kept in persisted bucketed tables, updated from
-  ``foreachBatch`` with idempotent merges; a re-executed micro-batch
-  rewrites the same buckets with the same rows.
+  de-duplicated events) is kept in persisted tables, updated from
+  ``foreachBatch`` with idempotent merges; a re-executed micro-batch gives
+  the same rows.
 * Small aggregates (per day, per store-day, per store-hour) are Structured
   Streaming aggregations in update mode; each micro-batch's changed rows
   replace their keys in the output table, which is also idempotent.
@@ -86,7 +86,12 @@ def stream_current_orders(
 ) -> DataFrame:
     """Maintain the current-orders table from the streamed log; returns the table."""
     store = OrderStateStore(spark, f"{root}/orders")
-    run_to_end(read_log_stream(spark, landing, files_per_batch), f"{root}/_checkpoint", lambda b, _: store.apply(b), stop_after)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        store.apply(batch)
+        store.commit(None)
+
+    run_to_end(read_log_stream(spark, landing, files_per_batch), f"{root}/_checkpoint", apply, stop_after)
     return store.current_orders()
 
 
@@ -99,9 +104,9 @@ def stream_revenue_by_store_month(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain completed revenue per store and month from the streamed log and static lines."""
-    refresh = RevenueRefresh(spark, root, lines)
+    refresh = RevenueRefresh(spark, f"{root}/revenue", lines)
     run_to_end(read_log_stream(spark, landing, files_per_batch), f"{root}/_checkpoint", lambda b, _: refresh.apply(b), stop_after)
-    return refresh.revenue().select("store_id", "create_month", "net_revenue", "order_count", "line_count")
+    return refresh.revenue()
 
 
 # -- keyed aggregates -------------------------------------------------------
