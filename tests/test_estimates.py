@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.compare import duck
+from tidemark.operators import learning
 from tidemark.operators import approx
 from tidemark.plans import jobs
 
@@ -101,3 +102,13 @@ def test_segments_cover_every_buying_customer(spark, small):
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {
         "champions", "loyal", "new", "at_risk", "lost", "regular"
     }
+
+
+def test_completion_features_come_from_the_create_event(spark):
+    events = spark.createDataFrame(
+        [("O1", 1, "c", "S1", "C9"), ("O1", 2, "u", "S2", None), ("O2", 1, "u", "S1", "C1")],
+        "order_id string, event_seq long, op string, store_id string, customer_id string",
+    )
+    orders = spark.createDataFrame([("O1", "S2", None, 1), ("O2", "S1", "C1", 2)], "order_id string, store_id string, customer_id string, x int")
+    got = learning.as_created(orders, events).select("order_id", "store_id", "customer_id", "x").collect()
+    assert [tuple(r) for r in got] == [("O1", "S1", "C9", 1)]

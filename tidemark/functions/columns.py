@@ -82,11 +82,6 @@ def clean_price(c: str | Column) -> Column:
     return F.replace(_col(c), F.lit("$"), F.lit("")).try_cast(MONEY)
 
 
-def strict_price(c: str | Column) -> Column:
-    """Like :func:`clean_price`, but junk text fails the job instead of giving NULL."""
-    return F.replace(_col(c), F.lit("$"), F.lit("")).cast(MONEY)
-
-
 def clean_discount(c: str | Column) -> Column:
     """A missing discount is no discount."""
     return F.coalesce(_col(c), F.lit(0).cast(MONEY))

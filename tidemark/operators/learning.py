@@ -54,6 +54,17 @@ def order_features(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
+def as_created(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Current orders with the store and customer that their first create named.
+
+    Later events often lose the customer, so the current values would tell a
+    model how the order went on.
+    """
+    first = F.min(F.struct("event_seq", "store_id", "customer_id")).alias("first")
+    created = events.where("op = 'c'").groupBy("order_id").agg(first).select("order_id", "first.store_id", "first.customer_id")
+    return orders.drop("store_id", "customer_id").join(created, "order_id")
+
+
 def order_completion_model(features: DataFrame, holdout_from=None) -> DataFrame:
     """Train a logistic regression on older orders and score every order.
 

@@ -389,7 +389,7 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_completion_model(spark: SparkSession, root: str) -> DataFrame:
-    orders = _orders(spark, root)
+    orders = learning.as_created(_orders(spark, root), order_events(spark, root))
     order_lines = lines.order_lines(order_items(spark, root), products(spark, root), orders, ())
     return learning.order_completion_model(learning.order_features(orders, order_lines))
 
