@@ -95,9 +95,7 @@ def test_price_anomalies_flag_injected_outliers(spark):
 
 def test_segments_cover_every_buying_customer(spark, small):
     seg = jobs.customer_segments(spark, small)
-    buyers = jobs.current_orders(spark, small).where(
-        "current_status = 'completed' and customer_id is not null and create_month is not null"
-    )
+    buyers = jobs.current_orders(spark, small).where("current_status = 'completed' and customer_id is not null")
     assert seg.count() == buyers.select("customer_id").distinct().count()
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {
         "champions", "loyal", "new", "at_risk", "lost", "regular"

@@ -1,4 +1,4 @@
-"""Neighbours and later minima along a sequence equal a brute-force walk, whatever the slicing."""
+"""Neighbours and later minima along a sequence equal a brute-force walk, wherever it is cut."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import pytest
 
 from tests.compare import diff, duck
 from tidemark.operators import changelog, quality
-from tidemark.plans import jobs
-from tidemark.plans.sequence import ROWS_PER_SLICE_CONF, min_after, next_and_previous
+from tidemark.plans import jobs, sequence
+from tidemark.plans.sequence import min_after, next_and_previous
 
 # Key "hot" holds most steps, with gaps and a NULL value; "one" has a single step.
 STEPS = (
@@ -33,36 +33,30 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("per_slice", [1, 2, 3, 5, 1_000_000])
-def test_helpers_match_brute_force(spark, per_slice):
-    spark.conf.set(ROWS_PER_SLICE_CONF, str(per_slice))
-    try:
-        steps = spark.createDataFrame(STEPS, "k string, s long, v int")
-        near = {(r["k"], r["s"]): (r["next_v"], r["prev_v"]) for r in next_and_previous(steps, "k", "s", "v").collect()}
-        later = {(r["k"], r["s"]): r["m"] for r in min_after(steps, "k", "s", "v", "m").collect()}
-    finally:
-        spark.conf.unset(ROWS_PER_SLICE_CONF)
+@pytest.mark.parametrize("width", [1, 2, 3, 5, 1_000_000])
+def test_helpers_match_brute_force(spark, monkeypatch, width):
+    monkeypatch.setattr(sequence, "WIDTH", width)
+    steps = spark.createDataFrame(STEPS, "k string, s long, v int")
+    near = {(r["k"], r["s"]): (r["next_v"], r["prev_v"]) for r in next_and_previous(steps, "k", "s", "v").collect()}
+    later = {(r["k"], r["s"]): r["m"] for r in min_after(steps, "k", "s", "v", "m").collect()}
     expected = brute(STEPS)
     assert near == {key: (n, p) for key, (n, p, _) in expected.items()}
     assert later == {key: m for key, (_, _, m) in expected.items()}
 
 
-SLICED = {
+CUT = {
     "order_status_history": (jobs.order_status_history, changelog.ORDER_STATUS_HISTORY_SQL),
     "status_transition_counts": (jobs.status_transition_counts, changelog.STATUS_TRANSITION_COUNTS_SQL),
     "out_of_order_arrivals": (jobs.out_of_order_arrivals, quality.OUT_OF_ORDER_ARRIVALS_SQL),
 }
 
 
-@pytest.mark.parametrize("per_slice", [1, 2])
-@pytest.mark.parametrize("name", sorted(SLICED))
-def test_sliced_jobs_match_reference_sql(spark, data_dir, name, per_slice):
-    """With tiny slices every order is cut at each step, and results stay the same."""
+@pytest.mark.parametrize("width", [1, 2])
+@pytest.mark.parametrize("name", sorted(CUT))
+def test_cut_sequences_match_reference_sql(spark, data_dir, monkeypatch, name, width):
+    """With tiny ranges every order is cut at each step or two, and results stay the same."""
     root = os.path.join(data_dir, "odd")
-    job, sql = SLICED[name]
-    spark.conf.set(ROWS_PER_SLICE_CONF, str(per_slice))
-    try:
-        problem = diff(job(spark, root), duck(root), sql)
-    finally:
-        spark.conf.unset(ROWS_PER_SLICE_CONF)
-    assert problem is None, f"{name} with {per_slice} steps per slice: {problem}"
+    job, sql = CUT[name]
+    monkeypatch.setattr(sequence, "WIDTH", width)
+    problem = diff(job(spark, root), duck(root), sql)
+    assert problem is None, f"{name} with ranges of {width}: {problem}"

@@ -17,8 +17,8 @@ from tidemark.schemas import MONEY
 # year-month-day hour:minute:second, then month/day/year hour:minute.
 # Numbers may be padded or not; nothing may surround the text once outer
 # spaces are removed.
-YEAR_FIRST = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+YEAR_FIRST = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z"
+MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 # Order statuses the source system is known to send, after normalising.
 KNOWN_STATUSES = ("pending", "completed", "refunded", "voided")

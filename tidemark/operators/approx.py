@@ -22,6 +22,7 @@ from tidemark.operators.changelog import EVENT_TIME_SQL, current_orders_cte
 from tidemark.operators.lines import clean_items_cte
 from tidemark.operators.revenue import COMPLETED_LINES_SQL
 from tidemark.plans.joins import with_one_row
+from tidemark.session import computed_once
 
 HLL_LG_K = 12
 QUANTILE_ACCURACY = 10_000
@@ -72,11 +73,11 @@ def approx_order_value_quantiles(order_totals: DataFrame) -> DataFrame:
 def approx_top_products(clean_lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all clean lines, with their line counts.
 
-    One aggregation pass with map-side combining: per-product counts are
-    exact (the allowed error is 0.1% of lines), and the total comes from the
-    same partial counts, so the lines are read once.
+    One aggregation pass with map-side combining. The counts, one row for each
+    product, are stored; the total and the result come from them, so the lines
+    are read once.
     """
-    counts = clean_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_est"))
+    counts = computed_once(clean_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_est")))
     total = counts.agg(F.sum("lines_est").alias("_n"))
     return with_one_row(counts, total).where(F.col("lines_est") >= F.lit(share) * F.col("_n")).select(
         "product_id", "lines_est"

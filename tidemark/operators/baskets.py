@@ -9,14 +9,13 @@ basket and a product on a tenth of all lines is one shard among many.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import current_orders_cte
 from tidemark.operators.lines import clean_items_cte
+from tidemark.session import computed_once
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -36,6 +35,7 @@ def frequent_sets(basket_df: DataFrame, min_support: float) -> DataFrame:
 
 def frequent_product_pairs(basket_df: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Pairs of products (binary text order) in at least ``min_support`` of completed orders."""
+    basket_df = computed_once(basket_df)
     n = basket_df.count()
     sets = frequent_sets(basket_df, min_support).where(F.size("items") == 2)
     return sets.select(
@@ -53,10 +53,6 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.01) -> DataFr
     )
 
 
-def min_count(n: int, min_support: float) -> int:
-    return math.ceil(min_support * n)
-
-
 # Reference SQL (DuckDB): pairs by brute force over baskets.
 FREQUENT_PRODUCT_PAIRS_SQL = f"""
 with {current_orders_cte()}, {clean_items_cte()},

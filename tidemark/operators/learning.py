@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.revenue import COMPLETED
 from tidemark.plans.joins import with_one_row
 from tidemark.schemas import MONEY_SUM
+from tidemark.session import computed_once
 
 # -- order completion ------------------------------------------------------
 
@@ -72,6 +73,7 @@ def order_completion_model(features: DataFrame, holdout_from=None) -> DataFrame:
     months) train the model; the rest are held out. Returns one row per
     order with its split, label, completion probability and prediction.
     """
+    features = computed_once(features)
     if holdout_from is None:
         months = features.select("create_month").distinct().orderBy(F.desc("create_month")).limit(3)
         holdout_from = months.agg(F.min("create_month")).first()[0]
@@ -108,6 +110,7 @@ def store_revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     is one aggregation. A store with a single month forecasts that month's
     level. Forecast months follow the latest month present in the data.
     """
+    monthly = computed_once(monthly)
     last = monthly.agg(F.max("create_month").alias("last_month"))
     months = F.months_between("create_month", F.lit("2000-01-01").cast("date")).cast("double")
     pts = monthly.where(F.col("net_revenue").isNotNull()).select(
@@ -173,6 +176,7 @@ def line_price_anomaly_model(lines: DataFrame) -> DataFrame:
             F.col("discount_amount").cast("double") / (F.col("quantity") * F.col("unit_price")).cast("double"),
         ).otherwise(F.lit(0.0)).alias("disc"),
     )
+    x = computed_once(x)
     measures = ("price", "qty", "disc")
 
     def medians(keys):
@@ -230,8 +234,10 @@ def customer_segments(summary: DataFrame) -> DataFrame:
     ``summary`` has one row per customer with ``last_month`` (of a completed
     order), ``completed_orders`` and ``completed_revenue``. Scores 1-4 come
     from the quartiles of each measure over all customers (one global
-    approximate-quantile aggregate, attached as a one-row table).
+    approximate-quantile aggregate, attached as a one-row table). A customer
+    whose orders have no known month gets the lowest recency score.
     """
+    summary = computed_once(summary)
     data_end = summary.agg(F.max("last_month").alias("data_end"))
     base = with_one_row(summary.where(F.col("completed_orders") > 0), data_end).select(
         "customer_id",
@@ -247,7 +253,7 @@ def customer_segments(summary: DataFrame) -> DataFrame:
 
     def score(col, q, higher_better=True):
         above = sum((F.col(col) > F.col(q)[i]).cast("int") for i in range(3))
-        return (F.lit(1) + above) if higher_better else (F.lit(4) - above)
+        return (F.lit(1) + above) if higher_better else F.coalesce(F.lit(4) - above, F.lit(1))
 
     scored = with_one_row(base, cuts).select(
         "customer_id",

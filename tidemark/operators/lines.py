@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import clean_discount, clean_price
-from tidemark.plans.joins import lookup_join
 from tidemark.schemas import MONEY_SUM
 
 #: Columns of the clean-lines model, in order.
@@ -110,7 +109,7 @@ def enrich_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     'Uncategorized' but is not an orphan.
     """
     dim = product_choice(products).select("product_id", "category", "is_active", F.lit(True).alias("_known"))
-    joined = lookup_join(lines, dim, "product_id")
+    joined = lines.join(dim, "product_id", "left")
     return joined.withColumns(
         {
             "category": F.coalesce(F.col("category"), F.lit(UNCATEGORIZED)),
@@ -147,6 +146,11 @@ def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def priced_lines(items: DataFrame) -> DataFrame:
+    """Clean lines without their products, for sums that need none."""
+    return flag_and_price(dedup_lines(parse_lines(items)))
+
+
 def order_lines(items: DataFrame, products: DataFrame, orders: DataFrame, order_columns: tuple[str, ...]) -> DataFrame:
     """Clean lines of the given orders, with ``order_columns`` of their order attached.
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import current_orders, current_orders_cte
 from tidemark.operators.lines import clean_items_cte, order_lines
-from tidemark.plans.joins import lookup_join
 from tidemark.plans.ranking import global_rank
 from tidemark.schemas import MONEY_SUM
 
@@ -134,7 +133,7 @@ def revenue_by_store_month(lines: DataFrame) -> DataFrame:
 
 def with_store_attributes(df: DataFrame, stores: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Left lookup of store attributes by ``store_id``; unknown stores get NULLs."""
-    return lookup_join(df, stores.select("store_id", *columns), "store_id")
+    return df.join(stores.select("store_id", *columns), "store_id", "left")
 
 
 def revenue_by_tenant_month(lines: DataFrame, stores: DataFrame) -> DataFrame:

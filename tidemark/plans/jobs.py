@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import approx, baskets, changelog, customers, learning, lines, quality, revenue
+from tidemark.operators import approx, baskets, changelog, customers, journal, learning, lines, quality, revenue
 from tidemark.plans import refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers
@@ -319,6 +319,11 @@ def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     return refresh.daily_refresh_run(spark, root, run_folder(spark, "daily_refresh_run"))
 
 
+def revenue_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an order's booked revenue, on the day it became known."""
+    return journal.revenue_journal(order_events(spark, root), lines.priced_lines(order_items(spark, root)))
+
+
 def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
     items, prods = order_items(spark, root), products(spark, root)
     return refresh.month_close_restatements(
@@ -407,10 +412,8 @@ def line_price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Segments of customers with completed orders of a known month; revenue from their clean lines."""
-    orders = _orders(spark, root).where(
-        (F.col("current_status") == revenue.COMPLETED) & F.col("customer_id").isNotNull() & F.col("create_month").isNotNull()
-    )
+    """Segments of customers with completed orders; revenue from their clean lines."""
+    orders = _orders(spark, root).where((F.col("current_status") == revenue.COMPLETED) & F.col("customer_id").isNotNull())
     per_order = lines.order_lines(order_items(spark, root), products(spark, root), orders, ()).groupBy("order_id").agg(
         F.sum("net_revenue").alias("r")
     )

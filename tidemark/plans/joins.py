@@ -1,11 +1,4 @@
-"""Join helpers that broadcast a side only behind a checked size bound.
-
-A dimension (products, stores) is small in practice but grows with the
-business. It is broadcast only when a bounded count proves it fits; past the
-bound the join falls back to a shuffle join, where adaptive execution can
-still switch strategy from measured sizes and split hot keys (one product
-may sit on a tenth of all lines).
-"""
+"""Join helpers for one-row totals and for aggregates that return to their rows."""
 
 from __future__ import annotations
 
@@ -14,37 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Session setting holding the largest row count broadcast as a lookup side.
-MAX_BROADCAST_ROWS_CONF = "tidemark.broadcast.maxRows"
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def max_broadcast_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (a limit, not a full
-    count), so it stays cheap on a table that is far too big.
-    """
-    bound = max_broadcast_rows(df) if max_rows is None else max_rows
-    return df.limit(bound + 1).count() <= bound
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left", dim_source: DataFrame | None = None) -> DataFrame:
-    """Join ``facts`` to a dimension ``dim`` on ``key``.
-
-    ``dim_source`` is the table ``dim`` was derived from (before any
-    per-key reduction); its row count bounds ``dim``'s, so the check does not
-    have to run the reduction. The dimension is broadcast when that bound
-    holds, which also keeps the fact side's partitioning on ``order_id``.
-    """
-    source = dim if dim_source is None else dim_source
-    side = F.broadcast(dim) if fits_broadcast(source) else dim
-    return facts.join(side, key, how)
-
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.

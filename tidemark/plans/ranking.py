@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import computed_once
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
@@ -22,12 +22,11 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
     # The input is read for the counts and for the final join; a reliable
     # checkpoint in the shared folder computes it once.
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = computed_once(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     parts = counts.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
     in_part = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = parts.withColumn("_ahead", F.coalesce(F.sum("_n").over(in_part), F.lit(0))).checkpoint(eager=True)
+    local = computed_once(parts.withColumn("_ahead", F.coalesce(F.sum("_n").over(in_part), F.lit(0))))
     # One row per range partition: a small, bounded table of partition sizes,
     # turned into each partition's offset (rows in all earlier partitions).
     sizes = sorted((r["_part"], r["_rows"]) for r in local.groupBy("_part").agg(F.sum("_n").alias("_rows")).collect())

@@ -1,17 +1,10 @@
 """Neighbours and later minima along each key's sequence, without one task per key.
 
-A window over ``order_id`` buffers each order's whole group in one task. The
-functions here take one row per (key, step), already reduced by a partial
-aggregate, and cut any key with more than ``rows_per_slice`` steps into
-equal ranges of its step number. The window runs per (key, slice), so no
-task holds more than about one slice of a key. Values that cross a slice
-edge come from one summary row per slice of those hot keys.
-
-Hot keys are found by a partial aggregate (count, min and max step per
-key). There are at most ``steps / rows_per_slice`` of them, and that list is
-broadcast only after a checked size bound. Past the bound, the steps are
-repartitioned on (key, slice) explicitly. Step numbers must not be NULL;
-callers drop such rows first.
+A window over ``order_id`` would buffer an order's whole group in one task. The
+functions here take one row per (key, step) and cut every key's steps into ranges
+of ``WIDTH`` step numbers. The window runs per (key, range), so no task holds more
+than ``WIDTH`` rows of a key, and values that cross an edge come from one summary
+row for each range. Step numbers must not be NULL; callers drop such rows first.
 """
 
 from __future__ import annotations
@@ -19,73 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.joins import fits_broadcast
-
-#: Session setting holding the number of steps of one key that one task handles.
-ROWS_PER_SLICE_CONF = "tidemark.sequence.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 1_000_000
-
-SLICE = "_slice"
-HOT = "_hot"
-
+#: Step numbers in one range.
+WIDTH = 1_000_000
+RANGE = "_range"
 
-def rows_per_slice(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(ROWS_PER_SLICE_CONF, str(DEFAULT_ROWS_PER_SLICE)))
 
-
-def sliced(steps: DataFrame, key: str, seq: str) -> DataFrame:
-    """Add ``_slice`` (a range of ``seq`` within a hot key, else 0) and ``_hot``."""
-    per = rows_per_slice(steps)
-    stats = (
-        steps.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_steps"), F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
-        .where(F.col("_steps") > per)
-        .select(key, "_lo", "_hi", F.ceil(F.col("_steps") / per).alias("_parts"))
-    )
-    small = fits_broadcast(stats)
-    side = F.broadcast(stats) if small else stats
-    width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    cut = F.floor((F.col(seq) - F.col("_lo")).cast("double") * F.col("_parts") / width)
-    out = (
-        steps.join(side, key, "left")
-        .withColumn(SLICE, F.coalesce(cut, F.lit(0)).cast("long"))
-        .withColumn(HOT, F.col("_parts").isNotNull())
-        .drop("_lo", "_hi", "_parts")
-    )
-    # With a broadcast lookup the steps keep their own partitioning and the
-    # window shuffles them on (key, slice). A shuffle join on ``key`` would
-    # leave them clustered on ``key`` alone, which the window would reuse.
-    return out if small else out.repartition(key, SLICE)
+def in_ranges(steps: DataFrame, seq: str) -> DataFrame:
+    return steps.withColumn(RANGE, F.floor(F.col(seq) / WIDTH))
 
 
 def _with_carries(local: DataFrame, parts: DataFrame, key: str, aggs: list[Column], carries: list[Column]) -> DataFrame:
-    """Join ``carries``, computed along the slices of each hot key from ``aggs`` per slice.
-
-    ``local`` is partitioned and sorted on (key, slice) by its window, so
-    only the small table of slice rows is shuffled for this join.
-    """
-    edges = parts.where(F.col(HOT)).groupBy(key, SLICE).agg(*aggs)
-    along = edges.select(key, SLICE, *carries)
-    return local.join(along, [key, SLICE], "left")
+    """Join ``carries``, computed along the ranges of each key from ``aggs`` of each range."""
+    edges = parts.groupBy(key, RANGE).agg(*aggs)
+    return local.join(edges.select(key, RANGE, *carries), [key, RANGE])
 
 
 def next_and_previous(steps: DataFrame, key: str, seq: str, value: str) -> DataFrame:
     """Add ``next_<value>`` and ``prev_<value>``: ``value`` at the following and preceding step of the key."""
-    parts = sliced(steps, key, seq)
-    w = Window.partitionBy(key, SLICE).orderBy(seq)
+    parts = in_ranges(steps, seq)
+    w = Window.partitionBy(key, RANGE).orderBy(seq)
     # Wrapped in a struct, a missing neighbour (NULL struct) differs from a NULL value.
     local = parts.select(
         "*",
         F.lead(F.struct(F.col(value).alias("v")), 1).over(w).alias("_next"),
         F.lag(F.struct(F.col(value).alias("v")), 1).over(w).alias("_prev"),
     )
-    over_slices = Window.partitionBy(key).orderBy(SLICE)
+    over_ranges = Window.partitionBy(key).orderBy(RANGE)
     joined = _with_carries(
         local,
         parts,
         key,
         [F.min_by(F.col(value), F.col(seq)).alias("_first"), F.max_by(F.col(value), F.col(seq)).alias("_last")],
-        [F.lead("_first").over(over_slices).alias("_carry_next"), F.lag("_last").over(over_slices).alias("_carry_prev")],
+        [F.lead("_first").over(over_ranges).alias("_carry_next"), F.lag("_last").over(over_ranges).alias("_carry_prev")],
     )
     return joined.select(
         *steps.columns,
@@ -96,15 +54,15 @@ def next_and_previous(steps: DataFrame, key: str, seq: str, value: str) -> DataF
 
 def min_after(steps: DataFrame, key: str, seq: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the least ``value`` over the key's steps with a greater ``seq`` (NULL if none)."""
-    parts = sliced(steps, key, seq)
-    later = Window.partitionBy(key, SLICE).orderBy(seq).rowsBetween(1, Window.unboundedFollowing)
+    parts = in_ranges(steps, seq)
+    later = Window.partitionBy(key, RANGE).orderBy(seq).rowsBetween(1, Window.unboundedFollowing)
     local = parts.select("*", F.min(value).over(later).alias("_local"))
-    later_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(1, Window.unboundedFollowing)
+    later_ranges = Window.partitionBy(key).orderBy(RANGE).rowsBetween(1, Window.unboundedFollowing)
     joined = _with_carries(
         local,
         parts,
         key,
-        [F.min(value).alias("_slice_min")],
-        [F.min("_slice_min").over(later_slices).alias("_carry")],
+        [F.min(value).alias("_range_min")],
+        [F.min("_range_min").over(later_ranges).alias("_carry")],
     )
     return joined.select(*steps.columns, F.least("_local", "_carry").alias(out))
