@@ -69,9 +69,11 @@ class Layer:
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """Where a stretch of this layer stands in the outermost text."""
-        if self.outer is None:
-            return start, end
-        return self.outer.place(self._outside(start)[0], self._outside(end - 1)[1])
+        layer = self
+        while layer.outer is not None:
+            start, end = layer._outside(start)[0], layer._outside(end - 1)[1]
+            layer = layer.outer
+        return start, end
 
     def _outside(self, position: int) -> tuple[int, int]:
         i = bisect_right(self.at, position) - 1
