@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("order_events", "order_items", "products", "stores")
+TABLES = ("order_events", "order_items", "products", "stores", "order_item_changes", "erasure_requests")
 
 
 def duck(root: str, *tables: str) -> duckdb.DuckDBPyConnection:

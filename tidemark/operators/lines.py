@@ -146,6 +146,18 @@ def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def corrected_items(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """Raw lines as they stand after all corrections.
+
+    A line's latest change has the highest ``change_seq``, whenever it arrived. It
+    replaces the whole line, adds one that was not there, or removes it.
+    """
+    values = items.columns[1:]
+    latest = changes.groupBy("order_item_id").agg(F.max(F.struct("change_seq", "change_id", "op", *values)).alias("c"))
+    untouched = items.join(latest.select("order_item_id"), "order_item_id", "left_anti")
+    return untouched.unionByName(latest.where("c.op != 'd'").select("order_item_id", *[f"c.{v}" for v in values]))
+
+
 def priced_lines(items: DataFrame) -> DataFrame:
     """Clean lines without their products, for sums that need none."""
     return flag_and_price(dedup_lines(parse_lines(items)))
@@ -219,6 +231,17 @@ def clean_items_cte(source: str = "order_items", name: str = "clean_items") -> s
 
 CLEAN_ORDER_ITEMS_SQL = f"with {clean_items_cte()} select * from clean_items"
 
+CORRECTED_ORDER_ITEMS_SQL = f"""
+with latest as (
+  select * from (select *, row_number() over (partition by order_item_id order by change_seq desc, change_id collate "binary" desc) as rn
+                 from order_item_changes) where rn = 1),
+corrected as (
+  select * from order_items where order_item_id not in (select order_item_id from latest)
+  union all
+  select order_item_id, order_id, product_id, quantity, unit_price, discount_amount from latest where op <> 'd'),
+{clean_items_cte('corrected')} select * from clean_items
+"""
+
 PRODUCT_DIMENSION_CONFLICTS_SQL = """
 with chosen as (
   select product_id, category, is_active from (

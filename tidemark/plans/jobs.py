@@ -20,7 +20,7 @@ from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers
 from tidemark.sources.eventlog import read_partitioned_log, write_partitioned_log
 from tidemark.streaming import log_streams
-from tidemark.sources.tables import order_events, order_items, products, stores
+from tidemark.sources.tables import order_events, order_items, products, read_table, stores
 
 AS_OF = dt.datetime(2024, 6, 1)
 SNAPSHOT_BEFORE = dt.datetime(2024, 5, 1)
@@ -64,6 +64,12 @@ def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     return _written(_lines(spark, root), f"{silver}/clean_order_items")
 
 
+def corrected_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines after all corrections to the first load."""
+    items = lines.corrected_items(order_items(spark, root), read_table(spark, root, "order_item_changes"))
+    return lines.clean_order_items(items, products(spark, root))
+
+
 def order_revenue_fact(spark: SparkSession, root: str) -> DataFrame:
     orders = changelog.current_orders(order_events(spark, root))
     return revenue.order_revenue_fact(orders, order_items(spark, root), products(spark, root), stores(spark, root))
@@ -293,6 +299,13 @@ def publish_order_layers(spark: SparkSession, root: str) -> DataFrame:
     return layers.publish_order_layers(spark, root, run_folder(spark, "publish_order_layers"))
 
 
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the layers, then carry out all erasure requests in them."""
+    folder = run_folder(spark, "erase_customers")
+    layers.publish_order_layers(spark, root, folder)
+    return layers.erase_customers(spark, folder, read_table(spark, root, "erasure_requests"))
+
+
 def partitioned_event_log(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "partitioned_event_log")
     write_partitioned_log(order_events(spark, root), folder)

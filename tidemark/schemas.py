@@ -44,5 +44,24 @@ RAW_TABLES = {
     "stores": STORES,
 }
 
+#: Later changes to order lines; each row holds the whole line after the change.
+ORDER_ITEM_CHANGES = T.StructType([
+    T.StructField("change_id", T.StringType()),
+    T.StructField("order_item_id", T.StringType()),
+    T.StructField("change_seq", T.LongType()),
+    T.StructField("op", T.StringType()),
+    *ORDER_ITEMS.fields[1:],
+    T.StructField("ingest_ts", T.TimestampNTZType()),
+])
+
+#: Customers who asked to be forgotten.
+ERASURE_REQUESTS = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+])
+
+#: Tables that say what to change in the raw ones; they are applied, not published.
+CHANGE_TABLES = {"order_item_changes": ORDER_ITEM_CHANGES, "erasure_requests": ERASURE_REQUESTS}
+
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(38, 2)

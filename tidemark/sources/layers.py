@@ -23,6 +23,7 @@ from tidemark.operators.changelog import current_orders
 from tidemark.operators.lines import clean_order_items, unparseable_prices
 from tidemark.operators.revenue import FACT_COLUMNS, COMPLETED, REPORT_MONTH, with_store_attributes
 from tidemark.schemas import MONEY_SUM, RAW_TABLES
+from tidemark.session import computed_once
 from tidemark.sources.layout import spread_by
 from tidemark.sources.tables import read_table
 
@@ -85,6 +86,29 @@ def publish_gold(spark: SparkSession, root: str) -> None:
     )
 
 
+def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Take the customers in ``requests`` out of every layer; return the bronze log as it then is.
+
+    Orders and their revenue stay. The log without the names is stored aside before it
+    replaces bronze, so a run that stops can be run again. Silver and gold are rebuilt.
+    """
+    log = bronze(spark, root, "order_events")
+    asked = requests.select(F.col("customer_id").alias("erased")).where("erased IS NOT NULL").distinct()
+    named = log.join(asked, F.col("customer_id") == F.col("erased"), "left")
+    kept = named.withColumn("customer_id", F.when(F.col("erased").isNull(), F.col("customer_id"))).select(*log.columns)
+    computed_once(kept).write.mode("overwrite").parquet(layer_paths(root)["bronze/order_events"])
+    publish_silver(spark, root)
+    publish_gold(spark, root)
+    return bronze(spark, root, "order_events")
+
+
+#: The log after erasure, in DuckDB.
+ERASED_LOG_SQL = """
+select * replace (case when customer_id in (select customer_id from erasure_requests) then null else customer_id end as customer_id)
+from order_events
+"""
+
+
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
     """The gold fact, columns in model order."""
     return spark.read.parquet(layer_paths(root)["gold/order_revenue_fact"]).select(*FACT_COLUMNS)
