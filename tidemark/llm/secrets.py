@@ -3,9 +3,9 @@
 A text is scanned for credentials of three kinds. Then its encoded parts are
 unwrapped and scanned too: percent-encoding, Unicode escapes, Base64 and
 compressed data in it. Every unwrapped layer may hold further ones, so layers wait
-on a work list until none is new; a layer that was seen before, as in data that
-decompresses to itself, is not opened again. A find in a layer is reported where
-its encoded form stands in the text.
+on a work list until none is new; a layer that was seen before at the same place, as
+in data that decompresses to itself, is not opened again. A find in a layer is
+reported where its encoded form stands in the text, at every place if it is repeated.
 
 NULL texts count as empty. Compressed data is opened up to a size for each layer;
 ``unopened`` counts the layers that are larger.
@@ -151,13 +151,13 @@ def encoded_layers(layer: Layer, largest: int) -> Iterator[Layer | None]:
 def find_secrets(text: str, largest: int = LARGEST_LAYER) -> tuple[set[Span], set[Span], int]:
     """Finds in the text itself, those in it and its layers, and how many layers were too large."""
     base = scan(text)
-    found, unopened, seen, waiting = set(base), 0, {text}, [Layer(text)]
+    found, unopened, seen, waiting = set(base), 0, {(text, 0, len(text))}, [Layer(text)]
     while waiting:
         for layer in encoded_layers(waiting.pop(), largest):
             if layer is None:
                 unopened += 1
-            elif layer.text not in seen:
-                seen.add(layer.text)
+            elif layer.text and (placed := (layer.text, *layer.place(0, len(layer.text)))) not in seen:
+                seen.add(placed)
                 waiting.append(layer)
                 for start, kind, end in scan(layer.text):
                     outer_start, outer_end = layer.place(start, end)
