@@ -7,6 +7,12 @@ on a work list until none is new; a layer that was seen before at the same place
 in data that decompresses to itself, is not opened again. A find in a layer is
 reported where its encoded form stands in the text, at every place if it is repeated.
 
+Base64 may be wrapped: lines of digits that follow each other are read as one run. It
+may also follow other digits, as in the path of a URL, so a run is decoded from each
+of its first four digits, one of which is in step, and compressed data is looked for
+anywhere in the result. Decoded bytes need not be UTF-8: each becomes one character,
+as finds and encodings are all ASCII.
+
 NULL texts count as empty. Compressed data is opened up to a size for each layer;
 ``unopened`` counts the layers that are larger.
 """
@@ -14,12 +20,12 @@ NULL texts count as empty. Compressed data is opened up to a size for each layer
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +43,12 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"%(?:[0-7][0-9A-Fa-f]|[Cc][2-9A-Fa-f]%[89ABab][0-9A-Fa-f]|[Dd][0-9A-Fa-f]%[89ABab][0-9A-Fa-f]|[Ee][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){2})")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\u\{([0-9A-Fa-f]{1,5})\}")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
+#: How gzip and zlib data starts.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+#: The shortest find has 14 characters, and no encoding of one has fewer or any that are not ASCII.
+READABLE = re.compile(rb"[\t-\r -~]{14}")
 #: The most bytes that one compressed layer may open to.
 LARGEST_LAYER = 1 << 26
 
@@ -66,6 +77,8 @@ class Layer:
     at: list[int] = field(default_factory=list)
     ends: list[int] = field(default_factory=list)
     source: list[tuple[int, int]] = field(default_factory=list)
+    #: The bytes that the text stands for, one for each character, if it was decoded from data.
+    data: bytes = b""
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """Where a stretch of this layer stands in the outermost text."""
@@ -85,6 +98,20 @@ class Layer:
         return moved, moved + 1
 
 
+@dataclass
+class Decoded(Layer):
+    """Data from a run of Base64 digits; a byte stands for the whole lines that its digits are in.
+
+    ``at`` lists how many digits are before each line, ``source`` where the lines are.
+    """
+
+    skipped: int = 0
+
+    def _outside(self, position: int) -> tuple[int, int]:
+        first, last = (bisect_right(self.at, self.skipped + (8 * position + bit) // 6) - 1 for bit in (0, 7))
+        return self.source[first][0], self.source[last][1]
+
+
 def replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with every match decoded; None if there is no match."""
     parts, last, length, new = [], 0, 0, Layer("", layer)
@@ -111,18 +138,42 @@ def _escape(m: re.Match) -> str:
     return chr(int(m[1] or m[2] or m[3], 16))
 
 
-def _decompressed(data: bytes, largest: int) -> bytes | None:
-    """Opened gzip or zlib data; None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or int.from_bytes(data[:2]) % 31):
-        return None
-    try:
+def _may_hold_finds(data: bytes) -> bool:
+    return bool(READABLE.search(data) or COMPRESSED.search(data))
+
+
+def _decoded(layer: Layer, run: re.Match) -> Iterator[Layer]:
+    """What a run of Base64 digits may stand for."""
+    lines = [m.span() for m in DIGITS.finditer(layer.text, *run.span())]
+    at = [0, *accumulate(end - start for start, end in lines)][:-1]
+    lines[-1] = lines[-1][0], run.end()
+    digits = "".join(DIGITS.findall(run[0])).translate({45: 43, 95: 47})
+    for skipped in range(4):
+        whole = len(digits) - ((len(digits) - skipped) % 4 == 1)
+        data = base64.b64decode(digits[skipped:whole] + "=" * (-(whole - skipped) % 4))
+        if _may_hold_finds(data):
+            yield Decoded(data.decode("latin-1"), layer, at, source=lines, data=data, skipped=skipped)
+
+
+def _decompressed(layer: Layer, largest: int) -> Iterator[Layer | None]:
+    """The gzip and zlib data in a layer, opened; None for data that is too large."""
+    end = 0
+    for m in COMPRESSED.finditer(layer.data):
+        if m.start() < end:
+            continue
         opener = zlib.decompressobj(47)
-        opened = opener.decompress(data, largest)
-    except zlib.error:
-        return None
-    if opener.unconsumed_tail:
-        raise OverflowError
-    return opened
+        try:
+            opened = opener.decompress(memoryview(layer.data)[m.start() :], largest)
+        except zlib.error:
+            continue
+        if opener.unconsumed_tail:
+            yield None
+            continue
+        used = len(layer.data) - len(opener.unused_data)
+        if opener.eof:
+            end = used
+        if _may_hold_finds(opened):
+            yield Layer(opened.decode("latin-1"), layer, [0], [len(opened)], [(m.start(), used)], opened)
 
 
 def encoded_layers(layer: Layer, largest: int) -> Iterator[Layer | None]:
@@ -132,20 +183,8 @@ def encoded_layers(layer: Layer, largest: int) -> Iterator[Layer | None]:
     if "\\" in layer.text:
         yield replaced(layer, ESCAPE, _escape) or layer
     for m in BASE64.finditer(layer.text):
-        digits = m[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-            seen = set()
-            while (opened := _decompressed(data, largest)) is not None and opened not in seen:
-                seen.add(opened)
-                data = opened
-            text = data.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        except OverflowError:
-            yield None
-            continue
-        yield Layer(text, layer, [0], [len(text)], [m.span()])
+        yield from _decoded(layer, m)
+    yield from _decompressed(layer, largest)
 
 
 def find_secrets(text: str, largest: int = LARGEST_LAYER) -> tuple[set[Span], set[Span], int]:
