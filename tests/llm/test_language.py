@@ -17,6 +17,16 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     assert rows[0] > 0.98 and rows[1] == 0
 
 
+def test_rejects_languages_that_were_not_learned(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang IS NOT NULL")
+    model = fit(docs.where("lang != 'es' AND doc_id % 5 != 0"))
+    texts = docs.where("lang = 'es' OR doc_id % 5 = 0").select("lang", F.explode(F.array("text", F.substring("text", 1, 60))).alias("text"))
+    found = texts.select((F.col("lang") == "es").alias("foreign"), F.length("text").alias("n"), model.predict(F.col("text"))["rejected"].alias("rejected"))
+    rows = found.toPandas()
+    assert rows[rows.foreign & (rows.n > 600)].rejected.mean() > 0.98
+    assert rows[~rows.foreign].rejected.mean() < 0.01
+
+
 def test_long_texts_are_counted_in_blocks(monkeypatch):
     text = "Ein langer, ein sehr langer Satz! " * 40
     whole = gram_counts(text)

@@ -6,8 +6,11 @@ do not matter. The texts of each language are clustered, as a language holds
 prose, headlines and lists that look different, and a text gets the language of
 the centroid with the highest cosine.
 
-A text whose cosine with every centroid is below ``min_cosine`` is rejected: it
-is in none of the learned languages, whatever the nearest one is.
+A text that is further from its nearest centroid than texts of that language are is
+rejected: it is in none of the learned languages. Cosines grow with the number of
+different n-grams in a text, so there is a limit for each size. It is learned from
+sampled texts and their beginnings, measured against centroids of other texts, and is
+never below ``min_cosine``.
 
 Document frequencies cover every labelled text. The clusters are fitted on at
 most ``sample`` texts of each language, those with the smallest hashed ids.
@@ -30,7 +33,11 @@ from tidemark.llm.corpus import read_corpus
 
 UNKNOWN = "und"
 #: Hashed n-grams, a power of two.
-FEATURES = 1 << 12
+FEATURES = 1 << 14
+#: Letters in the beginnings of texts that show how near short texts are.
+BEGINNINGS = (10, 20, 40, 80, 160, 320, 640, 1280, None)
+#: The share of texts of a language that may be unlike it, such as those with a wrong label, and how much nearer than the others' limit a text may be.
+STRAYS, MARGIN = 0.005, 0.8
 #: Letters of a text that are hashed at a time; bounds the memory a very long text takes.
 BLOCK = 1 << 20
 
@@ -72,12 +79,21 @@ def vectors(texts, idf: np.ndarray) -> np.ndarray:
     return rows
 
 
+#: Classes of texts by the number of different n-grams: each begins at twice the number of the one before.
+SIZES = range(FEATURES.bit_length())
+
+
+def size_classes(points: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum((points > 0).sum(axis=1), 1)).astype(int)
+
+
 @dataclass(frozen=True)
 class Centroids:
-    """A fitted model: one row of ``points`` for each entry of ``languages``."""
+    """A fitted model: one row of ``points`` and of ``limits`` for each entry of ``languages``."""
 
     languages: tuple[str, ...]
     points: np.ndarray
+    limits: np.ndarray
     idf: np.ndarray
     min_cosine: float
 
@@ -98,7 +114,8 @@ class Centroids:
         names = np.array([*self.languages, UNKNOWN], object)
         score = np.where(known, cosines.max(axis=1).clip(0, 1), 0).astype(float)
         best = np.where(known, cosines.argmax(axis=1), len(self.languages))
-        return pd.DataFrame({"lang": names[best], "score": score, "rejected": ~known | (score < self.min_cosine)})
+        limits = np.vstack([self.limits, np.zeros(len(SIZES))])[best, size_classes(found)]
+        return pd.DataFrame({"lang": names[best], "score": score, "rejected": ~known | (score < np.maximum(limits, self.min_cosine))})
 
 
 def cluster(points: np.ndarray, count: int, passes: int = 12) -> np.ndarray:
@@ -113,6 +130,24 @@ def cluster(points: np.ndarray, count: int, passes: int = 12) -> np.ndarray:
     return centroids
 
 
+def size_limits(texts: list[str], idf: np.ndarray, clusters: int) -> np.ndarray:
+    """For each class of size the lowest cosine that texts of one language have with centroids of others of its texts."""
+    sizes, cosines = [], []
+    for half in (0, 1):
+        near = cluster(vectors(texts[half::2], idf), clusters) if len(texts) > 1 else np.zeros((1, FEATURES))
+        for letters in BEGINNINGS:
+            points = vectors([t[:letters] for t in texts[1 - half :: 2] if letters is None or len(t) > letters], idf)
+            points = points[points.any(axis=1)]
+            sizes.append(size_classes(points))
+            cosines.append((points @ near.T).max(axis=1))
+    size, cosine = np.concatenate(sizes), np.concatenate(cosines)
+    limits = np.zeros(len(SIZES))
+    for i in SIZES:
+        # A size that no text has takes the limit of the next smaller one.
+        limits[i] = MARGIN * np.quantile(cosine[size == i], STRAYS) if (size == i).any() else limits[i - 1]
+    return limits
+
+
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     """In how many texts each n-gram occurs; the last entry counts the texts."""
 
@@ -146,15 +181,19 @@ def fit(labelled: DataFrame, clusters: int = 6, sample: int = 1000, min_cosine:
     chosen = labelled.join(F.broadcast(last), "lang").where(place <= F.col("last")).select("lang", "text", place.alias("place"))
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        points = vectors(texts.sort_values(["place", "text"])["text"], idf)
-        points = points[points.any(axis=1)]
+        ordered = texts.sort_values(["place", "text"])["text"]
+        points = vectors(ordered, idf)
+        readable = points.any(axis=1)
+        points = points[readable]
         found = cluster(points, clusters) if len(points) else points
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "point": list(found)})
+        limits = size_limits(list(ordered[readable]), idf, clusters)
+        return pd.DataFrame({"lang": texts["lang"].iloc[0], "point": list(found), "limits": [limits] * len(found)})
 
-    found = chosen.groupBy("lang").applyInPandas(centroids, "lang string, point array<float>").toPandas()
+    found = chosen.groupBy("lang").applyInPandas(centroids, "lang string, point array<float>, limits array<double>").toPandas()
     found = found.sort_values("lang", kind="stable")
     points = np.array(found["point"].tolist(), np.float32).reshape(-1, FEATURES)
-    return Centroids(tuple(found["lang"]), points, idf, min_cosine)
+    limits = np.array(found["limits"].tolist(), float).reshape(-1, len(SIZES))
+    return Centroids(tuple(found["lang"]), points, limits, idf, min_cosine)
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
