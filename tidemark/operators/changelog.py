@@ -13,7 +13,7 @@ struct). Spark orders structs field by field with NULL below any value,
 which is exactly "descending with NULLs last". The batch model, incremental
 batches and streams all take them with ``max``/``min`` aggregates, which are
 partial on the map side (a hot order is reduced before the shuffle),
-order-independent and idempotent (see :mod:`tidemark.plans.state`).
+order-independent and idempotent (see :mod:`tidemark.plans.runs`).
 """
 
 from __future__ import annotations

@@ -352,6 +352,7 @@ def _landed_log(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     folder = run_folder(spark, job)
     landing = f"{folder}/landing/order_events"
     write_partitioned_log(order_events(spark, root), landing)
+    eventlog.stamp_arrival_times(spark, landing)
     return landing, folder
 
 

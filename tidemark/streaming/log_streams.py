@@ -14,8 +14,8 @@ watermark that could drop them. Two patterns are used:
   ``foreachBatch`` with idempotent merges; a re-executed micro-batch gives
   the same rows.
 * Small aggregates (per day, per store-day, per store-hour) are Structured
-  Streaming aggregations in update mode; each micro-batch's changed rows
-  replace their keys in the output table, which is also idempotent.
+  Streaming aggregations in update mode; each micro-batch adds the groups it
+  changed, and the newest row of a group counts, which is also idempotent.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import parse_event_time
 from tidemark.operators.changelog import EVENT_COLUMNS
 from tidemark.operators.quality import EVENT_QUALITY_MEASURES, event_quality_flags
-from tidemark.plans import state as st
 from tidemark.plans.refresh import OrderStateStore, RevenueRefresh
+from tidemark.plans.runs import RunStore
 from tidemark.sources.eventlog import PARTITIONED_LOG_SCHEMA
 
 #: Files read per micro-batch; the landed log has about one file per day.
@@ -37,16 +38,23 @@ DEFAULT_FILES_PER_BATCH = 120
 
 
 def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """The landed log as a stream, oldest files first."""
+    """The landed log as a stream, in arrival order (see ``stamp_arrival_times`` for a backlog)."""
     return (
         spark.readStream.schema(PARTITIONED_LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")
         .parquet(landing)
     )
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], stop_after: int | None = None) -> None:
+def run_to_end(
+    stream: DataFrame,
+    checkpoint: str,
+    sink: Callable[[DataFrame, int], None],
+    stop_after: int | None = None,
+    mode: str = "append",
+) -> None:
     """Consume everything available through ``sink``; with ``stop_after``, stop after that many batches.
 
     ``availableNow`` processes the backlog in micro-batches and then stops,
@@ -62,7 +70,8 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, in
         done["n"] += 1
 
     query = (
-        stream.writeStream.foreachBatch(guarded)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(guarded)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -112,43 +121,28 @@ def stream_revenue_by_store_month(
 # -- keyed aggregates -------------------------------------------------------
 
 
-def _upsert_sink(spark: SparkSession, path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        st.replace_by_key(spark, path, batch, keys)
-
-    return sink
-
-
 def _stream_aggregate(
     spark: SparkSession, aggregated: DataFrame, root: str, keys: list[str], stop_after: int | None
 ) -> DataFrame:
-    """Run an update-mode streaming aggregate, upserting changed groups into ``root/table``."""
-    path = f"{root}/table"
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(_guard(_upsert_sink(spark, path, keys), stop_after))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    except Exception as err:
-        if stop_after is None or "_StopStream" not in str(err):
-            raise
-    return spark.read.parquet(path).drop("_key", st.BUCKET)
+    """Run an update-mode streaming aggregate and return its latest rows.
 
+    Each micro-batch adds the groups it changed; of a group's rows the newest counts.
+    """
+    values = [c for c in aggregated.columns if c not in keys]
 
-def _guard(sink, stop_after):
-    done = {"n": 0}
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct("version", *values), "version").alias("row"))
+        return latest.select(*keys, "row.*")
 
-    def guarded(batch, batch_id):
-        if stop_after is not None and done["n"] >= stop_after:
-            raise _StopStream()
-        sink(batch, batch_id)
-        done["n"] += 1
+    runs = RunStore(spark, root)
+    runs.add_table("groups", StructType([*aggregated.schema.fields]).add("version", "long"), newest)
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        runs.write("groups", batch.withColumn("version", F.lit(runs.number)))
+        runs.commit(None)
 
-    return guarded
+    run_to_end(aggregated, f"{root}/_checkpoint", add, stop_after, mode="update")
+    return newest(runs.rows("groups")).drop("version")
 
 
 def stream_event_quality_counts(
