@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import approx, baskets, changelog, customers, journal, learning, lines, quality, revenue
 from tidemark.plans import refresh
 from tidemark.session import run_folder
-from tidemark.sources import eventlog, layers
+from tidemark.sources import eventlog, layers, order_layout
 from tidemark.sources.eventlog import read_partitioned_log, write_partitioned_log
 from tidemark.streaming import log_streams
 from tidemark.sources.tables import order_events, order_items, products, read_table, stores
@@ -28,8 +28,16 @@ PULL_AFTER = dt.datetime(2024, 5, 1)
 PULL_UPTO = dt.datetime(2024, 6, 1)
 
 
-def _scoped(spark: SparkSession, root: str, **kw) -> DataFrame:
-    return revenue.in_scope_lines(order_events(spark, root), order_items(spark, root), products(spark, root), **kw)
+def _scoped(spark: SparkSession, root: str, month=revenue.REPORT_MONTH, order_columns=("store_id", "create_month")) -> DataFrame:
+    """Clean lines of completed orders.
+
+    The orders of a single month are stored first. Their size is then known when the
+    lines are joined, and only if they are too many to broadcast are lines shuffled.
+    """
+    orders = revenue.scope_orders(_orders(spark, root), month=month).select("order_id", *order_columns)
+    if month is not None:
+        orders = _written(orders, run_folder(spark, "scoped_orders"))
+    return lines.order_lines(order_items(spark, root), products(spark, root), orders, order_columns)
 
 
 def _completed(spark: SparkSession, root: str, order_columns=("store_id", "create_month")) -> DataFrame:
@@ -312,6 +320,21 @@ def partitioned_event_log(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned_log(spark, folder)
 
 
+def _by_order(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    return order_layout.write_order_layout(order_events(spark, root), order_items(spark, root), run_folder(spark, job))
+
+
+def order_keyed_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Store the log and the lines by order key; return where each order lies."""
+    return order_layout.order_placement(*_by_order(spark, root, "order_keyed_layout"))
+
+
+def revenue_by_store_from_order_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship report from tables stored by order key: neither the log nor the lines are shuffled for it."""
+    events, items = _by_order(spark, root, "revenue_by_store_from_order_layout")
+    return revenue.revenue_by_store(revenue.in_scope_lines(events, items, products(spark, root)))
+
+
 def incremental_pull(spark: SparkSession, root: str) -> DataFrame:
     """Events that arrived in May 2024, read from the log landed by ingestion date."""
     folder = run_folder(spark, "incremental_pull")

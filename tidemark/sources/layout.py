@@ -1,8 +1,12 @@
-"""Spreading rows of a partitioned write over tasks and files."""
+"""How tables are laid out: files of a partitioned write, and buckets by key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def spread_by(df: DataFrame, part_col: str) -> DataFrame:
@@ -17,3 +21,52 @@ def spread_by(df: DataFrame, part_col: str) -> DataFrame:
     written by one task.
     """
     return df.hint("rebalance", part_col)
+
+
+# -- tables laid out by key ---------------------------------------------------
+
+#: Rows that one bucket should hold, and the fewest buckets of a table.
+ROWS_PER_BUCKET = 4_000_000
+FEWEST_BUCKETS = 16
+
+
+def buckets_for(rows: int) -> int:
+    """Number of buckets for so many rows: a power of two."""
+    return max(FEWEST_BUCKETS, 1 << (rows // ROWS_PER_BUCKET).bit_length())
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The number of buckets that the table at ``path`` was created with; None if it holds no rows."""
+    try:
+        row = spark.read.parquet(path).select("buckets").first()
+    except AnalysisException:
+        return None
+    return row and row["buckets"]
+
+
+def keyed_table(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> str:
+    """Name of the table at ``path``, whose rows are bucketed and sorted by ``key``.
+
+    A row's bucket depends on its key and the number of buckets alone. That number is
+    part of the folder's name, so every session finds the one that the table was created
+    with; ``buckets`` counts only for a new table. Joins and aggregates on the key
+    read such tables without an exchange.
+    """
+    path = path.rstrip("/")
+    buckets = stored_buckets(spark, path) or buckets
+    name = f"keyed_{uuid.uuid5(uuid.NAMESPACE_URL, f'{path} {buckets}').hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}/buckets={buckets}'"
+    )
+    return name
+
+
+def write_keyed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Replace the table at ``path`` by ``df``, one file for each bucket; return it as stored."""
+    spark = df.sparkSession
+    name = keyed_table(spark, path, df.schema, key, buckets)
+    buckets = stored_buckets(spark, path) or buckets
+    df.repartition(buckets, key).write.insertInto(name, overwrite=True)
+    return spark.table(name)
