@@ -41,6 +41,22 @@ def test_later_batches_meet_the_index_and_repeats_change_nothing(spark):
     assert spark.table(seen.table).count() == 3
 
 
+def test_a_session_with_other_settings_finds_the_index(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    folder = run_folder(spark, "digests")
+    assert DigestIndex(spark, folder, buckets=8).add(docs).where("kept").count() == 500
+    # The catalog of a new session knows nothing of the table.
+    spark.sql(f"DROP TABLE {DigestIndex(spark, folder).table}")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        seen = DigestIndex(spark, folder)
+        again = seen.add(docs.withColumn("doc_id", docs.doc_id + 1000))
+        assert again.count() == 500 and again.where("kept OR keep_id >= 1000").count() == 0
+        assert spark.table(seen.table).count() == 500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "p", "q"), (1, "a", "p", "q"), (None, "z", "p", "q")], DOCS)
     kept = unique_documents(docs, index(spark))

@@ -10,19 +10,22 @@ the empty text. Of equal texts in a batch the one with the largest ``doc_id``
 stays, unless the index already holds the text from an earlier batch: then that
 earlier document stays. Rows that repeat a ``doc_id`` with an equal text are one
 document and share its decision. Adding a batch again changes nothing, so a
-batch that was interrupted can simply be run again.
+batch that was interrupted can simply be run again. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.corpus import id_key, keep_rows, read_corpus, stored
 from tidemark.session import run_folder
+from tidemark.sources.layout import keyed_table
+
+DIGESTS = StructType().add("text_sha256", "string").add("keep_id", "long")
 
 
 def text_digest(text: Column) -> Column:
@@ -34,18 +37,14 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """The digests of all texts seen so far, kept as a bucketed table under ``path``.
 
-    ``buckets`` is fixed when the index is first created; it defaults to the
-    session's number of shuffle partitions.
+    ``buckets`` counts when the index is first created, and later sessions keep to it;
+    it defaults to the session's number of shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.table = f"text_digests_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (text_sha256 STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'"
-        )
+        self.table = keyed_table(spark, path, DIGESTS, "text_sha256", buckets)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Add a batch; return ``doc_id, keep_id, group_size, kept, text_sha256`` of each row.
