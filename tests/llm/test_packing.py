@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidemark.llm.packing import byte_bpe, pack, packed_documents, plan_packing
+from tidemark.llm.packing import byte_bpe, pack, packed_documents, plan_packing, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,11 @@ def test_documents(spark, sf_small, tokenizer):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 2048) * 1.01 + 1
 
 
+def test_very_long_runs_of_blanks(tokenizer):
+    text = "a" + " " * 1_000_000 + "b"
+    assert token_ids(text, tokenizer).tolist() == ids_of(tokenizer, [text])[0][:-1]
+
+
 def test_odd_rows(spark, tokenizer):
     schema = "doc_id long, text string, length string, part string"
     docs = spark.createDataFrame([(None, None, "", ""), (2**60 + 1, "", "", ""), (3, "a b", "", None), (3, "a b", "", None), (4, "x " * 50, "", "")], schema)

@@ -38,6 +38,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.corpus import read_corpus, stored
 
@@ -65,17 +66,29 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _patient_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text. The fast tokenizer gives up on very long runs of blanks; those texts take the slower one."""
+    try:
+        return byte_bpe(path).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        return np.array(_patient_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     """One row for each piece, with ``at``, its place among pieces of its length in the same partition ``part``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = byte_bpe(tokenizer), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", tokenizer), np.uint32(SEPARATOR)).astype("<u4")
                 ends = range((len(ids) - 1) % limit + 1, len(ids) + 1, limit)
                 for piece, end in enumerate(ends):
                     start = max(0, end - limit) if piece else 0
