@@ -33,6 +33,8 @@ def test_documents(spark, data_dir):
     check_slots(rows)
     sums = rows.groupby("shard")["size"].sum()
     assert len(sums) == 40 and sums.max() - sums.min() <= max(0.02 * sums.mean(), rows["size"].max())
+    # No group of equal texts here is larger than a shard, so none is split.
+    assert (found.groupby(docs).shard.nunique() == 1).all()
 
 
 def test_equal_texts_stay_together_unless_they_are_many(spark):

@@ -5,10 +5,10 @@ shard has room for its share of all three. Groups are placed from the largest
 down, each where the dot product of its sizes with the room that is left is
 highest, so that a shard short of tokens gets texts rich in tokens.
 
-Equal texts stay together, unless a group is more than a set part of a shard: then
-it is cut into pieces of less. Small groups are first joined, by a hash of their
-text, into parcels. So there are as many things to place as there are shards and
-parcels, whatever the corpus holds, and only their sizes are read to the driver.
+Equal texts stay together, unless a group is larger than a whole shard: then it is cut
+into small pieces. Groups that are small parts of a shard are first joined, by a hash of
+their text, into parcels. So the number of things to place depends on the number of
+shards, whatever the corpus holds, and only their sizes are read to the driver.
 
 NULL texts count as empty. Repeated rows are rows like any other. An empty table
 gives no rows.
@@ -25,8 +25,8 @@ from tidemark.llm.corpus import read_corpus, stored, word_count
 SIZES = ("size", "tokens", "one")
 #: Parcels of small groups for each shard.
 PARCELS = 256
-#: A group is cut if it has more than one part in so many of a shard.
-CUT = 16
+#: Parts of a shard: a group of more than one is placed by itself, and one that no shard can hold is cut into such parts.
+PARTS = 16
 #: Parts of a shard that its rows are numbered in.
 SLICES = 256
 
@@ -62,7 +62,8 @@ def shard(docs: DataFrame, shards: int = 40, row_bytes: int = 16) -> DataFrame:
     total = groups.agg(*sums).first()
     # How many shards a group would fill by its largest size. Only so many groups can be above the limit.
     fills = F.greatest(*[F.col(c) * shards / F.lit(max(total[c] or 0, 1)) for c in SIZES])
-    large = groups.select("same", F.ceil(fills * CUT).alias("pieces")).where("pieces > 1")
+    pieces = F.when(fills > 1, F.ceil(fills * PARTS)).otherwise(1)
+    large = groups.where(fills * PARTS > 1).select("same", pieces.alias("pieces"))
     parcel = F.pmod("same", F.lit(shards * PARCELS))
     piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
     rows = rows.join(F.broadcast(stored(large, "sharding")), "same", "left").select(
