@@ -231,16 +231,18 @@ def clean_items_cte(source: str = "order_items", name: str = "clean_items") -> s
 
 CLEAN_ORDER_ITEMS_SQL = f"with {clean_items_cte()} select * from clean_items"
 
-CORRECTED_ORDER_ITEMS_SQL = f"""
-with latest as (
+#: CTEs (without WITH) that define the clean lines after all corrections, as ``clean_items``.
+CORRECTED_ITEMS_CTE = f"""
+last_changes as (
   select * from (select *, row_number() over (partition by order_item_id order by change_seq desc, change_id collate "binary" desc) as rn
                  from order_item_changes) where rn = 1),
 corrected as (
-  select * from order_items where order_item_id not in (select order_item_id from latest)
+  select * from order_items where order_item_id not in (select order_item_id from last_changes)
   union all
-  select order_item_id, order_id, product_id, quantity, unit_price, discount_amount from latest where op <> 'd'),
-{clean_items_cte('corrected')} select * from clean_items
-"""
+  select order_item_id, order_id, product_id, quantity, unit_price, discount_amount from last_changes where op <> 'd'),
+{clean_items_cte('corrected')}"""
+
+CORRECTED_ORDER_ITEMS_SQL = f"with {CORRECTED_ITEMS_CTE} select * from clean_items"
 
 PRODUCT_DIMENSION_CONFLICTS_SQL = """
 with chosen as (

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import current_orders, current_orders_cte
-from tidemark.operators.lines import clean_items_cte, order_lines
+from tidemark.operators.lines import CORRECTED_ITEMS_CTE, clean_items_cte, order_lines
 from tidemark.plans.ranking import global_rank
 from tidemark.schemas import MONEY_SUM
 
@@ -338,14 +338,13 @@ scoped as (
   where o.current_status = 'completed' and o.create_month = date '2024-05-01')"""
 )
 
-COMPLETED_LINES_SQL = (
-    MODELS_SQL
-    + """,
+DONE_CTE = """,
 done as (
   select i.*, o.store_id, o.create_month, o.customer_id
   from clean_items i join current_orders o using (order_id)
   where o.current_status = 'completed' and o.create_month is not null)"""
-)
+
+COMPLETED_LINES_SQL = MODELS_SQL + DONE_CTE
 
 REVENUE_BY_STORE_SQL = SCOPED_SQL + " select store_id, sum(net_revenue)::decimal(38,2) as net_revenue from scoped group by store_id order by store_id"
 
@@ -371,11 +370,12 @@ INACTIVE_PRODUCT_REVENUE_SQL = (
     SCOPED_SQL + " select is_active, count(*) as lines, sum(net_revenue)::decimal(38,2) as net_revenue from scoped group by is_active"
 )
 
-REVENUE_BY_STORE_MONTH_SQL = (
-    COMPLETED_LINES_SQL
-    + """ select store_id, create_month, sum(net_revenue)::decimal(38,2) as net_revenue,
+BY_STORE_MONTH = """ select store_id, create_month, sum(net_revenue)::decimal(38,2) as net_revenue,
   count(distinct order_id) as order_count, count(*) as line_count from done group by all"""
-)
+
+REVENUE_BY_STORE_MONTH_SQL = COMPLETED_LINES_SQL + BY_STORE_MONTH
+
+CORRECTED_REVENUE_BY_STORE_MONTH_SQL = f"with {current_orders_cte()}, {CORRECTED_ITEMS_CTE}" + DONE_CTE + BY_STORE_MONTH
 
 REVENUE_BY_TENANT_MONTH_SQL = (
     COMPLETED_LINES_SQL

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import approx, baskets, changelog, customers, journal, learning, lines, quality, revenue
-from tidemark.plans import refresh
+from tidemark.plans import corrections, refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers, order_layout
 from tidemark.sources.eventlog import read_partitioned_log, write_partitioned_log
@@ -351,6 +351,11 @@ def incremental_revenue_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.incremental_revenue_refresh(spark, root, run_folder(spark, "incremental_revenue_refresh"))
 
 
+def incremental_revenue_with_line_corrections(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "incremental_revenue_with_line_corrections")
+    return corrections.incremental_revenue_with_line_corrections(spark, root, folder)
+
+
 def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     return refresh.daily_refresh_run(spark, root, run_folder(spark, "daily_refresh_run"))
 
