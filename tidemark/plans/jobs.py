@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import approx, baskets, changelog, customers, journal, learning, lines, quality, revenue
+from tidemark.operators import approx, baskets, changelog, completion, customers, journal, learning, lines, quality, recommendations, revenue
 from tidemark.plans import corrections, refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers, order_layout
@@ -441,6 +441,15 @@ def order_completion_model(spark: SparkSession, root: str) -> DataFrame:
     return learning.order_completion_model(learning.order_features(orders, order_lines))
 
 
+def order_completion_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and AUC per store on orders created since July 2024, which the model has not seen."""
+    events = order_events(spark, root)
+    examples = completion.completion_examples(
+        _orders(spark, root), events, read_table(spark, root, "order_checkouts"), _lines(spark, root), stores(spark, root)
+    )
+    return completion.store_metrics(completion.score_held_out(examples))
+
+
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learning.store_revenue_forecast(revenue_by_store_month(spark, root))
 
@@ -471,6 +480,12 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return learning.customer_segments(summary)
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each customer with completed orders that they have not bought yet."""
+    done = _orders(spark, root).where(F.col("current_status") == revenue.COMPLETED)
+    return recommendations.recommend(recommendations.purchases(done, _lines(spark, root)))
+
+
 def _completed_baskets(spark: SparkSession, root: str) -> DataFrame:
     done = _orders(spark, root).where(F.col("current_status") == revenue.COMPLETED)
     return baskets.baskets(lines.order_lines(order_items(spark, root), products(spark, root), done, ()))

@@ -60,8 +60,17 @@ ERASURE_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+#: What was known when an order was placed.
+ORDER_CHECKOUTS = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("payment_method", T.StringType()),
+    T.StructField("promised_minutes", T.LongType()),
+])
+
 #: Tables that say what to change in the raw ones; they are applied, not published.
 CHANGE_TABLES = {"order_item_changes": ORDER_ITEM_CHANGES, "erasure_requests": ERASURE_REQUESTS}
+SIDE_TABLES = {"order_checkouts": ORDER_CHECKOUTS}
 
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(38, 2)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.schemas import CHANGE_TABLES, RAW_TABLES
+from tidemark.schemas import CHANGE_TABLES, RAW_TABLES, SIDE_TABLES
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema((RAW_TABLES | CHANGE_TABLES)[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema((RAW_TABLES | CHANGE_TABLES | SIDE_TABLES)[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def order_events(spark: SparkSession, root: str) -> DataFrame:
