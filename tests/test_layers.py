@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.operators.changelog import with_event_time
 from tidemark.plans import jobs
 from tidemark.session import run_folder
 from tidemark.sources import layers
@@ -26,3 +30,42 @@ def test_publish_twice_same_rows_and_gold_report(spark, data_dir):
     assert from_gold == from_raw
     bad = spark.read.parquet(paths["silver/_metrics/unparseable_prices"]).first()["unparseable_prices"]
     assert bad > 0
+
+
+def test_metrics_equal_the_stored_tables(spark, data_dir):
+    raw, root = os.path.join(data_dir, "odd"), run_folder(spark, "test_metrics")
+    first = sorted(layers.publish_with_metrics(spark, raw, root).collect(), key=str)
+    assert sorted(layers.publish_with_metrics(spark, raw, root).collect(), key=str) == first
+    paths = layers.layer_paths(root)
+    found = {f"{r.layer}/{r.table_name}": r for r in first}
+    assert len(found) == 7
+    for name, r in found.items():
+        table = spark.read.parquet(paths[name])
+        assert r.rows_stored == table.count()
+        made_from = layers.MADE_FROM.get(name, name)
+        assert r.rows_in == found[made_from].rows_stored
+        money = table.agg(F.sum("net_revenue")).first()[0] if "net_revenue" in table.columns else None
+        assert r.net_revenue == money
+    assert found["bronze/order_items"].unreadable == spark.read.parquet(paths["silver/_metrics/unparseable_prices"]).first()[0]
+    events = with_event_time(layers.bronze(spark, root, "order_events"))
+    assert found["bronze/order_events"].unreadable == events.where("event_ts IS NOT NULL AND event_time IS NULL").count() > 0
+
+
+def test_erasure_is_repeated_after_a_stop(spark, data_dir, monkeypatch):
+    """The stop comes when bronze is replaced: what is left of it then is an empty folder."""
+    raw, root = os.path.join(data_dir, "sf0.001"), run_folder(spark, "test_erasure")
+    layers.publish_order_layers(spark, raw, root)
+    log = layers.bronze(spark, root, "order_events")
+    rows, names = log.count(), [r[0] for r in log.where("customer_id IS NOT NULL").select("customer_id").distinct().limit(2).collect()]
+    one, other = (spark.createDataFrame([(n,)], "customer_id string") for n in names)
+
+    def stopped(*_args):
+        log.limit(0).write.mode("overwrite").parquet(layers.layer_paths(root)["bronze/order_events"])
+        raise RuntimeError("simulated stop")
+
+    monkeypatch.setattr(layers, "publish_silver", stopped)
+    with pytest.raises(RuntimeError):
+        layers.erase_customers(spark, root, one)
+    monkeypatch.undo()
+    kept = layers.erase_customers(spark, root, other)
+    assert kept.count() == rows and kept.where(F.col("customer_id").isin(names)).count() == 0

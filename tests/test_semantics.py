@@ -147,3 +147,9 @@ def test_quarantine_keeps_rows_in_models(spark):
     bad = quality.quarantine_bad_events(ev).collect()
     assert [(r["order_id"], r["reason"]) for r in bad] == [("O5", "bad_time")]
     assert changelog.current_orders(ev).where("order_id = 'O5'").count() == 1
+
+
+def test_cube_of_nothing_has_its_total(spark):
+    scoped = revenue.in_scope_lines(R.events(spark, []), R.items(spark, []), R.products(spark, []))
+    rows = revenue.revenue_cube_state_category(scoped, R.stores(spark, R.STORES_ROWS)).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, None, 0)]

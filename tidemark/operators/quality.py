@@ -319,21 +319,16 @@ def control_totals(orders: DataFrame, items: DataFrame, clean_lines: DataFrame,
         F.count_if(F.col("create_month") == F.lit(month)).alias("orders_created_in_month"),
         F.count_if(F.col("create_month").isNull()).alias("orders_without_month"),
     ).unpivot([], ["orders", "deleted_orders", "orders_created_in_month", "orders_without_month"], "metric", "value")
+
     def count(df: DataFrame, metric: str) -> DataFrame:
         return df.agg(F.lit(metric).alias("metric"), F.count(F.lit(1)).alias("value"))
 
-    raw = count(items, "raw_lines")
-    clean = count(clean_lines, "clean_lines")
-    # Lines dropped as duplicates: raw rows count +1, clean rows -1, in one sum.
-    dropped = (
-        items.select(F.lit(1).alias("d"))
-        .unionByName(clean_lines.select(F.lit(-1).alias("d")))
-        .agg(F.lit("duplicate_lines_dropped").alias("metric"), F.sum("d").alias("value"))
-    )
-    scoped = count(scoped_lines, "in_scope_lines")
-    out = o
-    for part in (raw, clean, dropped, scoped):
-        out = out.unionByName(part)
+    # One row with both line counts, so that neither table is counted twice for the difference.
+    both = count(items, "raw_lines").unionByName(count(clean_lines, "clean_lines"))
+    raw, clean = (F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in ("raw_lines", "clean_lines"))
+    line_counts = both.agg(raw, clean).withColumn("duplicate_lines_dropped", F.col("raw_lines") - F.col("clean_lines"))
+    out = o.unionByName(line_counts.unpivot([], line_counts.columns, "metric", "value"))
+    out = out.unionByName(count(scoped_lines, "in_scope_lines"))
     return out.select("metric", F.col("value").cast("bigint").alias("value"))
 
 

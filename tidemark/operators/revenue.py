@@ -155,15 +155,20 @@ def revenue_by_tenant_month(lines: DataFrame, stores: DataFrame) -> DataFrame:
 def revenue_cube_state_category(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue by state and category with both subtotals and a grand total.
 
-    ``level`` tells a subtotal from a NULL state of an unknown store.
+    ``level`` tells a subtotal from a NULL state of an unknown store. The grand total
+    is there also when no line is.
     """
     per_store = lines.groupBy("store_id", "category").agg(
         F.sum("net_revenue").alias("r"), F.count(F.lit(1)).alias("n")
     )
+    rows = with_store_attributes(per_store, stores, ("state",)).select("state", "category", "r", "n")
+    # A row that only the grand total counts.
+    nothing = lines.sparkSession.range(1).select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in "state category r".split()], F.lit(0).cast("long").alias("n"))
     cube = (
-        with_store_attributes(per_store, stores, ("state",))
+        rows.unionByName(nothing)
         .cube("state", "category")
         .agg(_sum_money("r").alias("net_revenue"), F.sum("n").alias("lines"), F.grouping_id("state", "category").alias("_g"))
+        .where("lines > 0 OR _g = 3")
     )
     level = (
         F.when(F.col("_g") == 0, "state_category")

@@ -307,6 +307,10 @@ def publish_order_layers(spark: SparkSession, root: str) -> DataFrame:
     return layers.publish_order_layers(spark, root, run_folder(spark, "publish_order_layers"))
 
 
+def publish_with_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return layers.publish_with_metrics(spark, root, run_folder(spark, "publish_with_metrics"))
+
+
 def erase_customers(spark: SparkSession, root: str) -> DataFrame:
     """Publish the layers, then carry out all erasure requests in them."""
     folder = run_folder(spark, "erase_customers")

@@ -16,16 +16,20 @@ partition duplicated or left stale. Reports then read gold only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import clean_price, parse_event_time
 from tidemark.operators.changelog import current_orders
 from tidemark.operators.lines import clean_order_items, unparseable_prices
 from tidemark.operators.revenue import FACT_COLUMNS, COMPLETED, REPORT_MONTH, with_store_attributes
 from tidemark.schemas import MONEY_SUM, RAW_TABLES
-from tidemark.session import computed_once
 from tidemark.sources.layout import spread_by
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_or_empty, read_table
 
 
 def layer_paths(root: str) -> dict[str, str]:
@@ -42,28 +46,36 @@ def layer_paths(root: str) -> dict[str, str]:
     return paths
 
 
-def publish_bronze(spark: SparkSession, raw_root: str, root: str) -> None:
+#: Sees every table on its way to storage, under its name in ``layer_paths``.
+Watch = Callable[[str, DataFrame], DataFrame]
+
+
+def _unwatched(_name: str, table: DataFrame) -> DataFrame:
+    return table
+
+
+def publish_bronze(spark: SparkSession, raw_root: str, root: str, watch: Watch = _unwatched) -> None:
     """Copy the raw tables unchanged under their declared schemas."""
     paths = layer_paths(root)
     for t in RAW_TABLES:
-        read_table(spark, raw_root, t).write.mode("overwrite").parquet(paths[f"bronze/{t}"])
+        watch(f"bronze/{t}", read_table(spark, raw_root, t)).write.mode("overwrite").parquet(paths[f"bronze/{t}"])
 
 
 def bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(layer_paths(root)[f"bronze/{table}"])
 
 
-def publish_silver(spark: SparkSession, root: str) -> None:
+def publish_silver(spark: SparkSession, root: str, watch: Watch = _unwatched) -> None:
     """Silver orders and lines from bronze, plus the count of raw prices that did not parse.
 
     Both tables come out clustered on ``order_id`` by their last exchange.
     """
     paths = layer_paths(root)
-    current_orders(bronze(spark, root, "order_events")).write.mode("overwrite").parquet(paths["silver/current_orders"])
+    orders = current_orders(bronze(spark, root, "order_events"))
+    watch("silver/current_orders", orders).write.mode("overwrite").parquet(paths["silver/current_orders"])
     raw_lines = bronze(spark, root, "order_items")
-    clean_order_items(raw_lines, bronze(spark, root, "products")).write.mode("overwrite").parquet(
-        paths["silver/clean_order_items"]
-    )
+    lines = clean_order_items(raw_lines, bronze(spark, root, "products"))
+    watch("silver/clean_order_items", lines).write.mode("overwrite").parquet(paths["silver/clean_order_items"])
     unparseable_prices(raw_lines).write.mode("overwrite").parquet(paths["silver/_metrics/unparseable_prices"])
 
 
@@ -74,34 +86,51 @@ def fact_from_silver(orders: DataFrame, lines: DataFrame, stores: DataFrame) ->
     return with_store_attributes(joined, stores, ("store_name", "state", "tenant_id")).select(*FACT_COLUMNS)
 
 
-def publish_gold(spark: SparkSession, root: str) -> None:
+def publish_gold(spark: SparkSession, root: str, watch: Watch = _unwatched) -> None:
     paths = layer_paths(root)
     fact = fact_from_silver(
         spark.read.parquet(paths["silver/current_orders"]),
         spark.read.parquet(paths["silver/clean_order_items"]),
         bronze(spark, root, "stores"),
     )
-    spread_by(fact, "create_month").write.mode("overwrite").partitionBy("create_month").parquet(
+    watch("gold/order_revenue_fact", spread_by(fact, "create_month")).write.mode("overwrite").partitionBy("create_month").parquet(
         paths["gold/order_revenue_fact"]
     )
 
 
+ERASURES = "folder string, at timestamp_ntz, done boolean"
+
+
 def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
     """Take the customers in ``requests`` out of every layer; return the bronze log as it then is.
 
-    Orders and their revenue stay. The log without the names is stored aside before it
-    replaces bronze, so a run that stops can be run again. Silver and gold are rebuilt.
+    Orders and their revenue stay. The log without the names is stored aside, and noted,
+    before it replaces bronze. If a run stopped in between, the next one starts from that
+    copy, as bronze may be incomplete. Silver and gold are rebuilt.
     """
+    aside = f"{root.rstrip('/')}/bronze/_erasures"
+    past = sorted(read_or_empty(spark, f"{aside}/journal", ERASURES).collect(), key=lambda r: (r["at"], r["done"]))
     log = bronze(spark, root, "order_events")
+    if past and not past[-1]["done"]:
+        log = spark.read.schema(log.schema).parquet(past[-1]["folder"])
     asked = requests.select(F.col("customer_id").alias("erased")).where("erased IS NOT NULL").distinct()
     named = log.join(asked, F.col("customer_id") == F.col("erased"), "left")
     kept = named.withColumn("customer_id", F.when(F.col("erased").isNull(), F.col("customer_id"))).select(*log.columns)
-    computed_once(kept).write.mode("overwrite").parquet(layer_paths(root)["bronze/order_events"])
+    folder = f"{aside}/{uuid.uuid4().hex}"
+    kept.write.parquet(folder)
+    _note_erasure(spark, aside, folder, done=False)
+    spark.read.schema(log.schema).parquet(folder).write.mode("overwrite").parquet(layer_paths(root)["bronze/order_events"])
     publish_silver(spark, root)
     publish_gold(spark, root)
+    _note_erasure(spark, aside, folder, done=True)
     return bronze(spark, root, "order_events")
 
 
+def _note_erasure(spark: SparkSession, aside: str, folder: str, done: bool) -> None:
+    row = spark.createDataFrame([(folder, dt.datetime.now(), done)], ERASURES)
+    row.coalesce(1).write.mode("append").parquet(f"{aside}/journal")
+
+
 #: The log after erasure, in DuckDB.
 ERASED_LOG_SQL = """
 select * replace (case when customer_id in (select customer_id from erasure_requests) then null else customer_id end as customer_id)
@@ -122,6 +151,55 @@ def publish_order_layers(spark: SparkSession, raw_root: str, root: str) -> DataF
     return read_gold(spark, root)
 
 
+def _figures(name: str) -> list[Column]:
+    """What is counted in a table on its way to storage, besides its rows."""
+
+    def unreadable(column: str, read: Callable[[str], Column]) -> list[Column]:
+        return [F.count_if(F.col(column).isNotNull() & read(column).isNull()).alias("unreadable")]
+
+    revenue = [F.sum("net_revenue").cast(MONEY_SUM).alias("net_revenue")]
+    return {
+        "bronze/order_events": unreadable("event_ts", parse_event_time),
+        "bronze/order_items": unreadable("unit_price", clean_price),
+        "silver/clean_order_items": revenue,
+        "gold/order_revenue_fact": revenue,
+    }.get(name, [])
+
+
+#: The table that each silver and gold table is made from.
+MADE_FROM = {
+    "silver/current_orders": "bronze/order_events",
+    "silver/clean_order_items": "bronze/order_items",
+    "gold/order_revenue_fact": "silver/clean_order_items",
+}
+METRICS = "layer string, table_name string, rows_in long, rows_stored long, unreadable long, net_revenue decimal(38,2)"
+
+
+def publish_with_metrics(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
+    """Publish all layers and return the run's audit, one row for each stored table.
+
+    The figures are taken from the rows as they are written, in the task that writes them,
+    where Spark counts a repeated task once. No table is read again for them.
+    """
+    seen: dict[str, Observation] = {}
+
+    def watch(name: str, table: DataFrame) -> DataFrame:
+        seen[name] = Observation(name)
+        return table.observe(seen[name], F.count(F.lit(1)).alias("rows"), *_figures(name))
+
+    publish_bronze(spark, raw_root, root, watch)
+    publish_silver(spark, root, watch)
+    publish_gold(spark, root, watch)
+    found = {name: observation.get for name, observation in seen.items()}
+    rows = [
+        (*name.split("/"), found[MADE_FROM.get(name, name)]["rows"], f["rows"], f.get("unreadable"), f.get("net_revenue"))
+        for name, f in found.items()
+    ]
+    path = f"{root.rstrip('/')}/reports/publish_metrics"
+    spark.createDataFrame(rows, METRICS).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(METRICS).parquet(path)
+
+
 def revenue_by_store_from_gold(gold: DataFrame, month=REPORT_MONTH, status: str = COMPLETED) -> DataFrame:
     """The flagship report from gold alone; the month filter prunes gold's partitions."""
     return (
