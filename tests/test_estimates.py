@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -110,3 +112,22 @@ def test_completion_features_come_from_the_create_event(spark):
     orders = spark.createDataFrame([("O1", "S2", None, 1), ("O2", "S1", "C1", 2)], "order_id string, store_id string, customer_id string, x int")
     got = learning.as_created(orders, events).select("order_id", "store_id", "customer_id", "x").collect()
     assert [tuple(r) for r in got] == [("O1", "S1", "C9", 1)]
+
+
+def test_rolling_customers_equal_exact_counts(spark):
+    """Counts of up to some hundred are exact, larger ones within a tenth."""
+    day, rows = dt.date(2024, 1, 1), []
+    for i in range(6000):
+        rows.append((f"O{i}", "S1", f"C{i * 7 % 4001}", dt.datetime.combine(day + dt.timedelta(i % 45), dt.time(5))))
+    rows += [(f"P{i}", "S2", f"C{i % 9}", dt.datetime(2024, 1, 3 + i)) for i in range(12)]
+    rows += [("Q1", "S2", None, dt.datetime(2024, 3, 1)), ("Q2", "S3", "C1", None)]
+    orders = spark.createDataFrame(rows, "order_id string, store_id string, customer_id string, create_ts timestamp_ntz")
+    got = {(r.store_id, r.day): r.customers_est for r in approx.rolling_distinct_customers(approx.daily_customer_summaries(orders)).collect()}
+    exact = {}
+    for _, store, customer, at in rows:
+        for ahead in range(30):
+            if customer and at and (on := at.date() + dt.timedelta(ahead)) <= dt.date(2024, 2, 14):
+                exact.setdefault((store, on), set()).add(customer)
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - len(v)) <= (len(v) / 10 if len(v) > 100 else 0) for k, v in exact.items())
+    assert approx.rolling_distinct_customers(approx.daily_customer_summaries(orders.limit(0))).count() == 0

@@ -118,3 +118,29 @@ PRODUCT_LINE_COUNTS_SQL = f"""
 with {clean_items_cte()}
 select product_id, count(*) as lines, sum(count(*)) over () as n from clean_items group by product_id
 """
+
+
+# -- distinct customers over sliding windows ---------------------------------
+
+#: Registers of a summary as a power of two: a standard error of 0.8 %; counts of some hundred are exact.
+SUMMARY_BITS = 14
+
+
+def daily_customer_summaries(orders: DataFrame) -> DataFrame:
+    """``store_id, create_date, customers``: a sketch of the customers of each store and day with orders."""
+    named = orders.where(F.col("customer_id").isNotNull() & F.col("create_ts").isNotNull())
+    day = F.to_date("create_ts").alias("create_date")
+    return named.groupBy("store_id", day).agg(F.hll_sketch_agg("customer_id", SUMMARY_BITS).alias("customers"))
+
+
+def rolling_distinct_customers(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Customers of each store in the ``days`` up to every day, from the daily summaries alone.
+
+    Sketches can be merged in any sequence, so a day's summary goes to each window that
+    it is part of and is merged there; a customer in several summaries counts once.
+    """
+    last = summaries.agg(F.max("create_date")).first()[0]
+    end = F.least(F.date_add("create_date", days - 1), F.lit(last).cast("date"))
+    windows = summaries.select("store_id", F.explode(F.sequence("create_date", end)).alias("day"), "customers")
+    merged = windows.groupBy("store_id", "day").agg(F.hll_union_agg("customers").alias("customers"))
+    return merged.select("store_id", "day", F.hll_sketch_estimate("customers").cast("double").alias("customers_est"))

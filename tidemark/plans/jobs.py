@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import approx, baskets, changelog, completion, customers, journal, learning, lines, quality, recommendations, revenue
+from tidemark.operators import approx, baskets, changelog, completion, customers, journal, learning, lines, paths, quality, recommendations, revenue
 from tidemark.plans import corrections, refresh
 from tidemark.session import run_folder
 from tidemark.sources import eventlog, layers, order_layout
@@ -427,6 +427,16 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_customers(_orders(spark, root))
 
 
+def rolling_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary for each store and day, then answer every 30-day window from the summaries."""
+    folder = run_folder(spark, "rolling_distinct_customers")
+    return approx.rolling_distinct_customers(_written(approx.daily_customer_summaries(_orders(spark, root)), folder))
+
+
+def frequent_order_paths(spark: SparkSession, root: str) -> DataFrame:
+    return paths.frequent_paths(paths.order_steps(order_events(spark, root)))
+
+
 def approx_ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_ingest_lag_percentiles(order_events(spark, root))
 
