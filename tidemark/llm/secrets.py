@@ -13,8 +13,12 @@ of its first four digits, one of which is in step, and compressed data is looked
 anywhere in the result. Decoded bytes need not be UTF-8: each becomes one character,
 as finds and encodings are all ASCII.
 
-NULL texts count as empty. Compressed data is opened up to a size for each layer;
-``unopened`` counts the layers that are larger.
+Compressed data of any size is scanned, in pieces that overlap. ``unopened`` counts
+compressed data inside such a layer that goes on beyond its piece: only the part in the
+piece is scanned.
+
+NULL texts count as empty. Repeated rows are scanned one by one. An empty table gives no
+rows.
 """
 
 from __future__ import annotations
@@ -41,16 +45,27 @@ ASSIGN_WORDS = re.compile("passw|secret|token|key", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-PERCENT = re.compile(r"%(?:[0-7][0-9A-Fa-f]|[Cc][2-9A-Fa-f]%[89ABab][0-9A-Fa-f]|[Dd][0-9A-Fa-f]%[89ABab][0-9A-Fa-f]|[Ee][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){2})")
-ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\u\{([0-9A-Fa-f]{1,5})\}")
+#: A percent sign, however often it was itself encoded.
+SIGN = "%(?:25)*"
+PERCENT = re.compile(
+    f"{SIGN}(?:[0-7][0-9A-Fa-f]|(?:[Cc][2-9A-Fa-f]|[Dd][0-9A-Fa-f]){SIGN}[89ABab][0-9A-Fa-f]|[Ee][0-9A-Fa-f](?:{SIGN}[89ABab][0-9A-Fa-f]){{2}})"
+)
+PERCENT_BYTE = re.compile(f"{SIGN}([0-9A-Fa-f]{{2}})")
+ESCAPE = re.compile(
+    r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\u\{([0-9A-Fa-f]{1,5})\}|\\U(000[0-9A-Fa-f]{5}|0010[0-9A-Fa-f]{4})"
+)
+#: How compressed data starts where its bytes are written with percent signs or escapes, and how it goes on.
+WRITTEN = re.compile(r"%1f%8b%08|\\x1f\\x8b\\x08|(?:x|%78|\\x78)(?:%|\\x)(?:01|5e|9c|da)", re.IGNORECASE)
+WRITTEN_BYTE = re.compile(r"%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})|\\([abfnrtv0'\"\\])|([ -~])")
+SHORT_ESCAPES = dict(zip("abfnrtv0'\"\\", b"\a\b\f\n\r\t\v\0'\"\\"))
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
 #: How gzip and zlib data starts.
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 #: The shortest find has 14 characters, and no encoding of one has fewer or any that are not ASCII.
 READABLE = re.compile(rb"[\t-\r -~]{14}")
-#: The most bytes that one compressed layer may open to.
-LARGEST_LAYER = 1 << 26
+#: Bytes that opened data is scanned in at once, and those that a piece shares with the one before.
+PIECE, OVERLAP = 1 << 26, 1 << 16
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -79,6 +94,8 @@ class Layer:
     source: list[tuple[int, int]] = field(default_factory=list)
     #: The bytes that the text stands for, one for each character, if it was decoded from data.
     data: bytes = b""
+    #: Whether the data goes on in another layer.
+    cut: bool = False
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """Where a stretch of this layer stands in the outermost text."""
@@ -100,7 +117,7 @@ class Layer:
 
 @dataclass
 class Decoded(Layer):
-    """Data from a run of Base64 digits; a byte stands for the whole lines that its digits are in.
+    """Data from a run of Base64 digits; a byte stands for the digits that hold its bits.
 
     ``at`` lists how many digits are before each line, ``source`` where the lines are.
     """
@@ -108,8 +125,12 @@ class Decoded(Layer):
     skipped: int = 0
 
     def _outside(self, position: int) -> tuple[int, int]:
-        first, last = (bisect_right(self.at, self.skipped + (8 * position + bit) // 6) - 1 for bit in (0, 7))
-        return self.source[first][0], self.source[last][1]
+        digits = [self.skipped + (8 * position + bit) // 6 for bit in (0, 7)]
+        lines = [bisect_right(self.at, digit) - 1 for digit in digits]
+        first, last = (self.source[line][0] + digit - self.at[line] for line, digit in zip(lines, digits))
+        end = self.source[-1][1]
+        # The padding belongs to the last digit.
+        return first, end if not self.outer.text[last + 1 : end].strip("=") else last + 1
 
 
 def replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
@@ -131,11 +152,11 @@ def replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
 
 def _percent(m: re.Match) -> str:
-    return bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
+    return bytes.fromhex("".join(PERCENT_BYTE.findall(m[0]))).decode("utf-8", "replace")
 
 
 def _escape(m: re.Match) -> str:
-    return chr(int(m[1] or m[2] or m[3], 16))
+    return chr(int(m[1] or m[2] or m[3] or m[4], 16))
 
 
 def _may_hold_finds(data: bytes) -> bool:
@@ -155,44 +176,64 @@ def _decoded(layer: Layer, run: re.Match) -> Iterator[Layer]:
             yield Decoded(data.decode("latin-1"), layer, at, source=lines, data=data, skipped=skipped)
 
 
-def _decompressed(layer: Layer, largest: int) -> Iterator[Layer | None]:
-    """The gzip and zlib data in a layer, opened; None for data that is too large."""
+def _written(layer: Layer) -> Iterator[Layer]:
+    """Compressed data whose bytes are written out in the text."""
+    end = 0
+    for start in WRITTEN.finditer(layer.text):
+        if start.start() < end:
+            continue
+        data, end = bytearray(), start.start()
+        while byte := WRITTEN_BYTE.match(layer.text, end):
+            code, end = byte[1] or byte[2], byte.end()
+            data.append(int(code, 16) if code else SHORT_ESCAPES[byte[3]] if byte[3] else ord(byte[4]))
+        yield Layer(data.decode("latin-1"), layer, [0], [len(data)], [(start.start(), end)], bytes(data))
+
+
+def _decompressed(layer: Layer, piece: int) -> Iterator[Layer | None]:
+    """The gzip and zlib data in a layer, opened piece by piece; None for data that goes on beyond the layer."""
     end = 0
     for m in COMPRESSED.finditer(layer.data):
         if m.start() < end:
             continue
-        opener = zlib.decompressobj(47)
+        opener, rest, before = zlib.decompressobj(47), memoryview(layer.data)[m.start() :], b""
+        pieces = 0
         try:
-            opened = opener.decompress(memoryview(layer.data)[m.start() :], largest)
+            while rest and not opener.eof:
+                opened = before + opener.decompress(rest, piece)
+                rest, pieces = opener.unconsumed_tail, pieces + 1
+                used = len(layer.data) - len(opener.unused_data)
+                if _may_hold_finds(opened):
+                    source = [(m.start(), used)]
+                    yield Layer(opened.decode("latin-1"), layer, [0], [len(opened)], source, opened, cut=bool(rest))
+                before = opened[-OVERLAP:]
         except zlib.error:
-            continue
-        if opener.unconsumed_tail:
-            yield None
-            continue
-        used = len(layer.data) - len(opener.unused_data)
+            if not pieces:
+                continue
         if opener.eof:
             end = used
-        if _may_hold_finds(opened):
-            yield Layer(opened.decode("latin-1"), layer, [0], [len(opened)], [(m.start(), used)], opened)
+        elif layer.cut:
+            yield None
 
 
-def encoded_layers(layer: Layer, largest: int) -> Iterator[Layer | None]:
-    """What one layer unwraps to; None for a layer that is too large."""
+def encoded_layers(layer: Layer, piece: int) -> Iterator[Layer | None]:
+    """What one layer unwraps to; None for data that is not all there."""
     if "%" in layer.text:
         yield replaced(layer, PERCENT, _percent) or layer
     if "\\" in layer.text:
         yield replaced(layer, ESCAPE, _escape) or layer
     for m in BASE64.finditer(layer.text):
         yield from _decoded(layer, m)
-    yield from _decompressed(layer, largest)
+    if not layer.data and ("%" in layer.text or "\\" in layer.text):
+        yield from _written(layer)
+    yield from _decompressed(layer, piece)
 
 
-def find_secrets(text: str, largest: int = LARGEST_LAYER) -> tuple[set[Span], set[Span], int]:
-    """Finds in the text itself, those in it and its layers, and how many layers were too large."""
+def find_secrets(text: str, piece: int = PIECE) -> tuple[set[Span], set[Span], int]:
+    """Finds in the text itself, those in it and its layers, and how often data was not all there."""
     base = scan(text)
     found, unopened, seen, waiting = set(base), 0, {(text, 0, len(text))}, [Layer(text)]
     while waiting:
-        for layer in encoded_layers(waiting.pop(), largest):
+        for layer in encoded_layers(waiting.pop(), piece):
             if layer is None:
                 unopened += 1
             elif layer.text and (placed := (layer.text, *layer.place(0, len(layer.text)))) not in seen:
@@ -201,14 +242,24 @@ def find_secrets(text: str, largest: int = LARGEST_LAYER) -> tuple[set[Span], se
                 for start, kind, end in scan(layer.text):
                     outer_start, outer_end = layer.place(start, end)
                     found.add((outer_start, kind, outer_end))
-    return base, found, unopened
+    return base, base | _outermost(found), unopened
+
+
+def _outermost(found: set[Span]) -> set[Span]:
+    """Finds without those inside another of their kind, as a layer that is only half decoded gives them."""
+    kept, ends = set(), [0] * len(KINDS)
+    for start, kind, end in sorted(found, key=lambda f: (f[0], -f[2])):
+        if end > ends[kind]:
+            kept.add((start, kind, end))
+            ends[kind] = end
+    return kept
 
 
 def spans_text(spans: set[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
 
 
-def secrets(text: Column, largest: int = LARGEST_LAYER) -> Column:
+def secrets(text: Column, piece: int = PIECE) -> Column:
     """A struct: how many finds of each kind the text itself has, these finds, all finds, and ``unopened``."""
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base string, spans string, unopened long")
@@ -216,7 +267,7 @@ def secrets(text: Column, largest: int = LARGEST_LAYER) -> Column:
         for texts in batches:
             rows = []
             for t in texts:
-                base, found, unopened = find_secrets(t or "", largest)
+                base, found, unopened = find_secrets(t or "", piece)
                 kinds = [kind for _, kind, _ in base]
                 rows.append((*map(kinds.count, range(3)), spans_text(base), spans_text(found), unopened))
             yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base", "spans", "unopened"])
