@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import language
-from tidemark.llm.language import document_languages, fit, gram_counts, in_known_languages
+from tidemark.llm.language import _sample_ends, document_languages, fit, gram_counts, in_known_languages
 
 
 def test_accuracy_on_held_out_documents(spark, data_dir):
@@ -57,3 +57,13 @@ def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None, "", 1)], SCHEMA)
     assert docs.select(fit(docs).predict(F.col("text"))["lang"]).first()[0] == "und"
     assert in_known_languages(docs.limit(0)).count() == 0
+
+
+def test_samples_end_after_so_many_documents(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "if(id % 5 = 0, 'b', 'a') AS lang")
+    docs = docs.union(spark.sql("SELECT 9000L, 'c'"))
+    for sample in (1, 700, 3000):
+        ends = {r.lang: r.last for r in _sample_ends(docs, sample).collect()}
+        inside = docs.selectExpr("lang", "xxhash64(doc_id) AS place").collect()
+        counts = {lang: sum(r.lang == lang and r.place <= last for r in inside) for lang, last in ends.items()}
+        assert counts == {"a": min(sample, 4000), "b": min(sample, 1000), "c": 1}

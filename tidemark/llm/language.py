@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read_corpus
 
+#: Slices, as a power of two, that ids are counted in.
+SLICE_BITS = 12
 UNKNOWN = "und"
 #: Hashed n-grams, a power of two.
 FEATURES = 1 << 14
@@ -166,18 +168,33 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return total
 
 
+def _sample_ends(labelled: DataFrame, sample: int) -> DataFrame:
+    """``lang, last``: the hash of the id with which the sample of each language ends.
+
+    The ids decide the sample, so texts outside it are not moved. Counts by slice of the
+    hash find the slice in which a language's sample ends; only that one is put in order.
+    """
+    keys = labelled.select("lang", F.xxhash64("doc_id").alias("place"))
+    keys = keys.withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
+    ahead = Window.partitionBy("lang").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = keys.groupBy("lang", "slice").agg(F.count(F.lit(1)).alias("rows"))
+    reached = slices.withColumn("before", F.coalesce(F.sum("rows").over(ahead), F.lit(0))).where(F.col("before") < sample)
+    # One row for each language.
+    end = F.broadcast(reached.groupBy("lang").agg(F.max("slice").alias("slice"), F.max("before").alias("before")))
+    within = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    inside = keys.join(end, ["lang", "slice"]).withColumn("n", F.col("before") + within).where(F.col("n") <= sample)
+    return inside.groupBy("lang").agg(F.max("place").alias("last"))
+
+
 def fit(labelled: DataFrame, clusters: int = 6, sample: int = 1000, min_cosine: float = 0.12) -> Centroids:
     """Learn from ``doc_id, text, lang``; rows without a ``lang`` are left out."""
     labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
     frequencies = _document_frequencies(labelled)
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
 
-    # The ids decide the sample, so that texts outside it are not moved.
-    place = F.xxhash64("doc_id")
-    first = Window.partitionBy("lang").orderBy("place")
-    keys = labelled.select("lang", place.alias("place")).withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
-    last = keys.groupBy("lang").agg(F.max("place").alias("last"))
+    last = _sample_ends(labelled, sample)
     # One row for each language, as the model itself has.
+    place = F.xxhash64("doc_id")
     chosen = labelled.join(F.broadcast(last), "lang").where(place <= F.col("last")).select("lang", "text", place.alias("place"))
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:

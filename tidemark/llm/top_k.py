@@ -170,7 +170,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best ``vectors`` for each of ``queries``, both with ``vec_id`` and ``embedding``.
 
-    Queries are sent to the blocks a bounded number at a time.
+    Queries are sent to the blocks a bounded number at a time, and what is found for
+    them is stored before the next are read. Empty tables give no rows.
     """
     whole = [df.select("vec_id", whole_components(F.col("embedding")).alias("value")) for df in (vectors, queries)]
     rows, asked = (df.where("vec_id IS NOT NULL AND value IS NOT NULL") for df in whole)
@@ -180,7 +181,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     found = None
     for group in range(groups):
         some = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group).collect()
-        part = _search_blocks(rows, [(r.vec_id, r.value) for r in some], k)
+        part = stored(_search_blocks(rows, [(r.vec_id, r.value) for r in some], k), "top-k")
         found = part if found is None else found.union(part)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
