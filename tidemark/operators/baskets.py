@@ -9,7 +9,7 @@ basket and a product on a tenth of all lines is one shard among many.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +34,22 @@ def frequent_sets(basket_df: DataFrame, min_support: float) -> DataFrame:
 
 
 def frequent_product_pairs(basket_df: DataFrame, min_support: float = 0.001) -> DataFrame:
-    """Pairs of products (binary text order) in at least ``min_support`` of completed orders."""
+    """Pairs of products (binary text order) in at least ``min_support`` of completed orders.
+
+    A basket is sorted, so its pairs are its sequences of two steps. Mining those stops at
+    pairs, where FP-growth would go on to all larger sets.
+    """
     basket_df = computed_once(basket_df)
     n = basket_df.count()
-    sets = frequent_sets(basket_df, min_support).where(F.size("items") == 2)
-    return sets.select(
-        F.col("items")[0].alias("product_a"),
-        F.col("items")[1].alias("product_b"),
-        "orders",
-        (F.col("orders") / F.lit(max(n, 1))).cast("double").alias("support"),
+    # A little below the limit, so that rounding loses no pair that just meets it.
+    miner = PrefixSpan(minSupport=min_support * (1 - 1e-9), maxPatternLength=2, sequenceCol="steps")
+    sequences = basket_df.select(F.transform("items", lambda item: F.array(item)).alias("steps"))
+    pairs = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") == 2)
+    return pairs.select(
+        F.col("sequence")[0][0].alias("product_a"),
+        F.col("sequence")[1][0].alias("product_b"),
+        F.col("freq").alias("orders"),
+        (F.col("freq") / F.lit(max(n, 1))).cast("double").alias("support"),
     )
 
 

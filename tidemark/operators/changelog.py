@@ -115,6 +115,16 @@ def latest_and_create(events: DataFrame) -> DataFrame:
     return with_event_time(events).groupBy("order_id").agg(*order_state_aggs())
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """``order_id, moment, latest``: the greatest event that first arrived at each moment of an order.
+
+    Repeated deliveries are reduced before the shuffle, so an order that is replayed over
+    and over reaches later windows with its distinct events only.
+    """
+    distinct = with_event_time(events).groupBy("order_id", latest_key().alias("latest")).agg(F.min("ingest_ts").alias("moment"))
+    return distinct.groupBy("order_id", "moment").agg(F.max("latest").alias("latest"))
+
+
 def order_state(events: DataFrame) -> DataFrame:
     """Current orders plus ``latest_status``: the latest event's own status, normalised.
 

@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import approx, baskets, changelog, completion, customers, journal, learning, lines, paths, quality, recommendations, revenue
+from tidemark.operators import approx, baskets, changelog, comparison, completion, customers, drivers, history, journal
+from tidemark.operators import learning, levels, lines, paths, quality, recommendations, revenue
 from tidemark.plans import corrections, refresh
-from tidemark.session import run_folder
+from tidemark.session import computed_once, run_folder
 from tidemark.sources import eventlog, layers, order_layout
 from tidemark.sources.eventlog import read_partitioned_log, write_partitioned_log
-from tidemark.streaming import log_streams
+from tidemark.streaming import log_streams, stalled
 from tidemark.sources.tables import order_events, order_items, products, read_table, stores
 
 AS_OF = dt.datetime(2024, 6, 1)
@@ -83,6 +84,14 @@ def order_revenue_fact(spark: SparkSession, root: str) -> DataFrame:
     return revenue.order_revenue_fact(orders, order_items(spark, root), products(spark, root), stores(spark, root))
 
 
+def gold_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What all corrections to the order lines change in the gold table."""
+    orders, items = computed_once(_orders(spark, root)), order_items(spark, root)
+    corrected = lines.corrected_items(items, read_table(spark, root, "order_item_changes"))
+    versions = [revenue.order_revenue_fact(orders, i, products(spark, root), stores(spark, root)) for i in (items, corrected)]
+    return comparison.gold_version_diff(*versions)
+
+
 def current_orders_as_of(spark: SparkSession, root: str) -> DataFrame:
     return changelog.current_orders_as_of(order_events(spark, root), AS_OF)
 
@@ -174,6 +183,10 @@ def gross_to_net_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue.gross_to_net_by_store_month(_completed(spark, root))
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.revenue_change_drivers(_completed(spark, root))
+
+
 def store_category_share(spark: SparkSession, root: str) -> DataFrame:
     return revenue.store_category_share(_scoped(spark, root))
 
@@ -300,6 +313,11 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_cohort_retention(_orders(spark, root))
 
 
+def customer_history_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's customer as known when it arrived, for models that must not see the future."""
+    return history.customer_history_at_order(order_events(spark, root), lines.priced_lines(order_items(spark, root)))
+
+
 # -- layers, landing and incremental runs ----------------------------------
 
 
@@ -369,6 +387,11 @@ def revenue_journal(spark: SparkSession, root: str) -> DataFrame:
     return journal.revenue_journal(order_events(spark, root), lines.priced_lines(order_items(spark, root)))
 
 
+def revenue_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting levels of each store's daily booked revenue."""
+    return levels.revenue_level_shifts(revenue_journal(spark, root))
+
+
 def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
     items, prods = order_items(spark, root), products(spark, root)
     return refresh.month_close_restatements(
@@ -420,6 +443,12 @@ def hourly_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return log_streams.stream_hourly_ingest_counts(spark, landing, folder)
 
 
+def stalled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that stayed pending for seven days, from the streamed log."""
+    landing, folder = _landed_log(spark, root, "stalled_orders")
+    return stalled.stream_stalled_orders(spark, landing, folder)
+
+
 # -- estimates and models ---------------------------------------------------
 
 

@@ -6,8 +6,8 @@ Every job keeps a checkpoint; stopping after any micro-batch and starting
 again from the checkpoint resumes where it left off, with no event lost or
 counted twice.
 
-Late events of any age must be applied, so no job here sets an event-time
-watermark that could drop them. Two patterns are used:
+Late events of any age must be applied, so no job here sets a watermark on the
+time that events state; one on their arrival drops nothing. Two patterns are used:
 
 * Keyed state that must live as long as the data (current orders, revenue,
   de-duplicated events) is kept in persisted tables, updated from
@@ -198,14 +198,15 @@ def stream_hourly_ingest_counts(
     """Events, distinct orders and deletes per store in one-hour windows of ingestion time.
 
     The stream keeps per (hour, store, order) counts, so distinct orders are
-    exact; the report sums them per (hour, store).
+    exact; the report sums them per (hour, store). The log arrives in ``ingest_ts`` order,
+    so the watermark drops no row, and the state of hours that are over is given up.
     """
-    ev = read_log_stream(spark, landing, files_per_batch).select(
-        F.window("ingest_ts", "1 hour").start.alias("window_start"), "store_id", "order_id", "op"
-    )
-    agg = ev.groupBy("window_start", "store_id", "order_id").agg(
+    log = read_log_stream(spark, landing, files_per_batch).withColumn("arrival", F.col("ingest_ts").cast("timestamp"))
+    hour = F.window("arrival", "1 hour").alias("hour")
+    agg = log.withWatermark("arrival", "1 hour").groupBy(hour, "store_id", "order_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("op") == "d").alias("deletes")
     )
+    agg = agg.select(F.col("hour.start").cast("timestamp_ntz").alias("window_start"), "store_id", "order_id", "events", "deletes")
     detail = _stream_aggregate(spark, agg, root, ["window_start", "store_id", "order_id"], stop_after)
     return detail.groupBy("window_start", "store_id").agg(
         F.sum("events").alias("events"), F.count(F.lit(1)).alias("orders"), F.sum("deletes").alias("deletes")
