@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests import rows as R
 from tidemark.operators import changelog, lines
@@ -51,3 +53,11 @@ def test_of_equal_creates_the_lowest_store_counts(spark):
 def test_unseen_orders_are_ranked_well(spark, sf_small):
     rows = jobs.order_completion_model_metrics(spark, sf_small).where("auc IS NOT NULL").collect()
     assert sum(r.auc * r.orders for r in rows) / sum(r.orders for r in rows) >= 0.7
+
+
+def test_models_score_in_a_session_that_observed_rows(spark, sf_small):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert jobs.order_completion_model(spark, sf_small).where("p_completed BETWEEN 0 AND 1").count() > 0
+    assert jobs.order_completion_model_metrics(spark, sf_small).count() > 0

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import create_key, with_event_time
 from tidemark.operators.revenue import COMPLETED
-from tidemark.session import computed_once
+from tidemark.session import computed_once, stored_model
 
 HELD_OUT_FROM = dt.date(2024, 7, 1)
 NAMED = ("store_id", "state", "channel", "payment_method")
@@ -75,7 +75,8 @@ def score_held_out(examples: DataFrame, held_out_from: dt.date = HELD_OUT_FROM)
         VectorAssembler(inputCols=[*(f"{c}_one" for c in NAMED), *MEASURED], outputCol="features"),
         LogisticRegression(labelCol="completed", maxIter=50, regParam=0.001),
     ]
-    scored = Pipeline(stages=stages).fit(before).transform(examples.where(F.col("create_month") >= F.lit(held_out_from)))
+    model = stored_model(examples.sparkSession, Pipeline(stages=stages).fit(before))
+    scored = model.transform(examples.where(F.col("create_month") >= F.lit(held_out_from)))
     score = vector_to_array("probability")[1].alias("score")
     return scored.select("order_id", "store_id", F.col("completed").cast("int").alias("completed"), score, F.col("prediction").cast("int").alias("predicted"))
 

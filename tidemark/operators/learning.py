@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.revenue import COMPLETED
 from tidemark.plans.joins import with_one_row
 from tidemark.schemas import MONEY_SUM
-from tidemark.session import computed_once
+from tidemark.session import computed_once, stored_model
 
 # -- order completion ------------------------------------------------------
 
@@ -87,7 +87,7 @@ def order_completion_model(features: DataFrame, holdout_from=None) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where(F.col("split") == "train"))
+    model = stored_model(features.sparkSession, pipeline.fit(data.where(F.col("split") == "train")))
     return model.transform(data).select(
         "order_id",
         "store_id",
