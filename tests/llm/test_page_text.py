@@ -78,6 +78,15 @@ def test_pages_without_articles_lose_what_neighbours_share(spark):
     assert extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_with_articles_lose_what_neighbours_share_around_them(spark):
+    page = "<div>Our site</div><h1>Headline {0}</h1><nav>Menu {0}</nav><article><p>Text {0}</p><p>Same quote</p></article><div>Our address</div>"
+    rows = [(i, f"https://a.example/x/{i}", page.format(i)) for i in range(20)] + [(90, "http://b.example/x", page.format(90))]
+    found = extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in found.collect()}
+    assert got.pop(90) == "Text 90\nSame quote"
+    assert got == {i: f"Headline {i}\nText {i}\nSame quote" for i in range(20)}
+
+
 def article_by_hand(page: str) -> str:
     inside = re.search(r"<article>(.*?)(</article>|$)", page, re.S)[1]
     blocks = re.split(r"</?(?:p|h1|br)>", inside)

@@ -5,15 +5,17 @@ order of their URLs, and each is paired with the page next to it on the same hos
 whose path is closer. Their lines are aligned by longest common subsequence, and
 the lines that both have are deleted.
 
-Markup has the last word. Text inside an article is never deleted, as two
-articles may well quote the same passage; what stands in elements made for menus,
-forms, adverts, comments and the like is dropped even where it is unlike the
-neighbour's. If a page has an article, its text is the article's. Elements whose end
-tag is left out end where HTML ends them.
+Markup has the last word where it says what a line is. Text inside an article is never
+deleted, as two articles may well quote the same passage; what stands in elements made
+for menus, forms, adverts, comments and the like is dropped even where it is unlike the
+neighbour's. On all other lines the comparison decides, on pages with an article too: a
+headline above the article stays, the site's name beside it goes. Elements whose end tag
+is left out end where HTML ends them.
 
 A line is one block of text: character references decoded, white space turned
 into single spaces, trimmed. NULL and broken pages give what text can be read, or
-an empty one. Pages without a URL, or alone on their host, are not compared.
+an empty one. Pages without a URL, or alone on their host, are not compared; if such a
+page has an article, its text is the article's.
 """
 
 from __future__ import annotations
@@ -217,18 +219,23 @@ def packed_page(html: str | None) -> tuple[bytes, list[int]]:
     """
     lines, places = page_blocks(html)
     outside = [xxhash.xxh64_intdigest(line.encode()) - 2**63 for line, place in zip(lines, places) if place != ARTICLE]
-    wanted = ARTICLE if ARTICLE in places else OPEN
-    return zlib.compress("\n".join([places, *(x for x, place in zip(lines, places) if place == wanted)]).encode()), outside
+    return zlib.compress("\n".join([places, *(x for x, place in zip(lines, places) if place != FRAME)]).encode()), outside
 
 
 def main_text(packed: bytes, ours: Sequence[int], theirs: Sequence[int] | None) -> str:
     """The text of a packed page without the lines outside articles, ``ours``, that it shares with ``theirs``."""
     places, *lines = zlib.decompress(packed).decode().split("\n")
-    shared = common_lines(ours, theirs) if theirs is not None and len(theirs) else set()
-    if ARTICLE in places:
-        return "\n".join(lines)
-    own = [i for i, place in enumerate(places) if place == OPEN]
-    return "\n".join(line for i, line in zip(own, lines) if i not in shared)
+    if theirs is None and ARTICLE in places:
+        dropped = set(range(len(ours)))
+    else:
+        dropped = common_lines(ours, theirs) if theirs is not None else set()
+    text, rest, outside = [], iter(lines), 0
+    for place in places:
+        line = next(rest) if place != FRAME else None
+        if place == ARTICLE or place == OPEN and outside not in dropped:
+            text.append(line)
+        outside += place != ARTICLE
+    return "\n".join(text)
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
