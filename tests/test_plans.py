@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from tidemark.operators import changelog
+from tests import rows as R
+from tidemark.operators import changelog, lines
 from tidemark.plans import jobs
+from tidemark.sources import layers
 from tidemark.sources.eventlog import incremental_pull, read_partitioned_log, write_partitioned_log
 from tidemark.sources.tables import order_events
 from tidemark.session import run_folder
@@ -76,3 +78,14 @@ def test_scoped_report_shuffles_lines_once(spark, sf_small):
     exchanges = re.findall(r"^Arguments: hashpartitioning\((.*?), \d+\)", plan, re.M)
     by_order = [keys for keys in exchanges if keys.startswith("order_id")]
     assert len(by_order) == 2 and all("," not in keys for keys in by_order), exchanges
+
+
+def _shuffled_columns(df) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", _formatted(df), re.M)
+
+
+def test_gold_moves_no_derived_columns(spark):
+    orders = changelog.current_orders(R.events(spark, R.LOG))
+    clean = lines.clean_order_items(R.items(spark, R.LINES), R.products(spark, R.PRODUCT_ROWS))
+    moved = _shuffled_columns(layers.fact_from_silver(orders, clean, R.stores(spark, R.STORES_ROWS).hint("broadcast")))
+    assert moved and not any(c in m for m in moved for c in ("net_revenue", "has_zero", "has_negative", "store_name"))

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import clean_price, parse_event_time
 from tidemark.operators.changelog import current_orders
-from tidemark.operators.lines import clean_order_items, unparseable_prices
+from tidemark.operators.lines import DERIVED_COLUMNS, clean_order_items, flag_and_price, unparseable_prices
 from tidemark.operators.revenue import FACT_COLUMNS, COMPLETED, REPORT_MONTH, with_store_attributes
 from tidemark.schemas import MONEY_SUM, RAW_TABLES
-from tidemark.sources.layout import spread_by
+from tidemark.sources.layout import replacing, spread_by
 from tidemark.sources.tables import read_or_empty, read_table
 
 
@@ -58,7 +58,7 @@ def publish_bronze(spark: SparkSession, raw_root: str, root: str, watch: Watch =
     """Copy the raw tables unchanged under their declared schemas."""
     paths = layer_paths(root)
     for t in RAW_TABLES:
-        watch(f"bronze/{t}", read_table(spark, raw_root, t)).write.mode("overwrite").parquet(paths[f"bronze/{t}"])
+        replacing(watch(f"bronze/{t}", read_table(spark, raw_root, t))).parquet(paths[f"bronze/{t}"])
 
 
 def bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -72,18 +72,23 @@ def publish_silver(spark: SparkSession, root: str, watch: Watch = _unwatched) ->
     """
     paths = layer_paths(root)
     orders = current_orders(bronze(spark, root, "order_events"))
-    watch("silver/current_orders", orders).write.mode("overwrite").parquet(paths["silver/current_orders"])
+    replacing(watch("silver/current_orders", orders)).parquet(paths["silver/current_orders"])
     raw_lines = bronze(spark, root, "order_items")
     lines = clean_order_items(raw_lines, bronze(spark, root, "products"))
-    watch("silver/clean_order_items", lines).write.mode("overwrite").parquet(paths["silver/clean_order_items"])
+    replacing(watch("silver/clean_order_items", lines)).parquet(paths["silver/clean_order_items"])
     unparseable_prices(raw_lines).write.mode("overwrite").parquet(paths["silver/_metrics/unparseable_prices"])
 
 
 def fact_from_silver(orders: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Gold fact rows from silver orders and clean lines (lines without an order drop)."""
+    """Gold fact rows from silver orders and clean lines (lines without an order drop), laid out by create month.
+
+    Lines are shuffled to their orders and again to their months. What can be derived from
+    the other columns or looked up by store is added after that, so that it does not travel.
+    """
     order_cols = orders.select("order_id", "store_id", "customer_id", "current_status", "create_month")
-    joined = lines.join(order_cols, "order_id", "inner")
-    return with_store_attributes(joined, stores, ("store_name", "state", "tenant_id")).select(*FACT_COLUMNS)
+    joined = lines.drop(*DERIVED_COLUMNS).join(order_cols, "order_id", "inner")
+    priced = spread_by(joined, "create_month").transform(flag_and_price)
+    return with_store_attributes(priced, stores, ("store_name", "state", "tenant_id")).select(*FACT_COLUMNS)
 
 
 def publish_gold(spark: SparkSession, root: str, watch: Watch = _unwatched) -> None:
@@ -93,9 +98,7 @@ def publish_gold(spark: SparkSession, root: str, watch: Watch = _unwatched) -> N
         spark.read.parquet(paths["silver/clean_order_items"]),
         bronze(spark, root, "stores"),
     )
-    watch("gold/order_revenue_fact", spread_by(fact, "create_month")).write.mode("overwrite").partitionBy("create_month").parquet(
-        paths["gold/order_revenue_fact"]
-    )
+    replacing(watch("gold/order_revenue_fact", fact)).partitionBy("create_month").parquet(paths["gold/order_revenue_fact"])
 
 
 ERASURES = "folder string, at timestamp_ntz, done boolean"
@@ -117,9 +120,9 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> Data
     named = log.join(asked, F.col("customer_id") == F.col("erased"), "left")
     kept = named.withColumn("customer_id", F.when(F.col("erased").isNull(), F.col("customer_id"))).select(*log.columns)
     folder = f"{aside}/{uuid.uuid4().hex}"
-    kept.write.parquet(folder)
+    replacing(kept).parquet(folder)
     _note_erasure(spark, aside, folder, done=False)
-    spark.read.schema(log.schema).parquet(folder).write.mode("overwrite").parquet(layer_paths(root)["bronze/order_events"])
+    replacing(spark.read.schema(log.schema).parquet(folder)).parquet(layer_paths(root)["bronze/order_events"])
     publish_silver(spark, root)
     publish_gold(spark, root)
     _note_erasure(spark, aside, folder, done=True)
