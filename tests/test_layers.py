@@ -69,3 +69,14 @@ def test_erasure_is_repeated_after_a_stop(spark, data_dir, monkeypatch):
     monkeypatch.undo()
     kept = layers.erase_customers(spark, root, other)
     assert kept.count() == rows and kept.where(F.col("customer_id").isin(names)).count() == 0
+
+
+def test_erasure_leaves_silver_lines_as_they_are(spark, data_dir):
+    raw, root = os.path.join(data_dir, "sf0.001"), run_folder(spark, "test_erasure_lines")
+    layers.publish_order_layers(spark, raw, root)
+    folder = layers.layer_paths(root)["silver/clean_order_items"]
+    before = sorted(os.listdir(folder))
+    layers.erase_customers(spark, root, spark.createDataFrame([("C1",)], "customer_id string"))
+    assert sorted(os.listdir(folder)) == before
+    gold = layers.read_gold(spark, root)
+    assert gold.count() > 0 and gold.where("customer_id = 'C1'").count() == 0

@@ -65,14 +65,16 @@ def bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(layer_paths(root)[f"bronze/{table}"])
 
 
-def publish_silver(spark: SparkSession, root: str, watch: Watch = _unwatched) -> None:
+def publish_silver(spark: SparkSession, root: str, watch: Watch = _unwatched, with_lines: bool = True) -> None:
     """Silver orders and lines from bronze, plus the count of raw prices that did not parse.
 
-    Both tables come out clustered on ``order_id`` by their last exchange.
+    Lines do not depend on the log; without ``with_lines`` they stay as published before.
     """
     paths = layer_paths(root)
     orders = current_orders(bronze(spark, root, "order_events"))
     replacing(watch("silver/current_orders", orders)).parquet(paths["silver/current_orders"])
+    if not with_lines:
+        return
     raw_lines = bronze(spark, root, "order_items")
     lines = clean_order_items(raw_lines, bronze(spark, root, "products"))
     replacing(watch("silver/clean_order_items", lines)).parquet(paths["silver/clean_order_items"])
@@ -109,7 +111,7 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> Data
 
     Orders and their revenue stay. The log without the names is stored aside, and noted,
     before it replaces bronze. If a run stopped in between, the next one starts from that
-    copy, as bronze may be incomplete. Silver and gold are rebuilt.
+    copy, as bronze may be incomplete. Silver orders and gold are rebuilt; lines name nobody.
     """
     aside = f"{root.rstrip('/')}/bronze/_erasures"
     past = sorted(read_or_empty(spark, f"{aside}/journal", ERASURES).collect(), key=lambda r: (r["at"], r["done"]))
@@ -123,7 +125,7 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> Data
     replacing(kept).parquet(folder)
     _note_erasure(spark, aside, folder, done=False)
     replacing(spark.read.schema(log.schema).parquet(folder)).parquet(layer_paths(root)["bronze/order_events"])
-    publish_silver(spark, root)
+    publish_silver(spark, root, _unwatched, False)
     publish_gold(spark, root)
     _note_erasure(spark, aside, folder, done=True)
     return bronze(spark, root, "order_events")
