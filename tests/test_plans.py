@@ -6,7 +6,7 @@ import datetime as dt
 import re
 
 from tests import rows as R
-from tidemark.operators import changelog, lines
+from tidemark.operators import changelog, comparison, lines, revenue
 from tidemark.plans import jobs
 from tidemark.sources import layers
 from tidemark.sources.eventlog import incremental_pull, read_partitioned_log, write_partitioned_log
@@ -89,3 +89,17 @@ def test_gold_moves_no_derived_columns(spark):
     clean = lines.clean_order_items(R.items(spark, R.LINES), R.products(spark, R.PRODUCT_ROWS))
     moved = _shuffled_columns(layers.fact_from_silver(orders, clean, R.stores(spark, R.STORES_ROWS).hint("broadcast")))
     assert moved and not any(c in m for m in moved for c in ("net_revenue", "has_zero", "has_negative", "store_name"))
+
+
+def test_gold_versions_are_compared_where_they_were_built(spark):
+    orders = changelog.current_orders(R.events(spark, R.LOG)).localCheckpoint()
+    side = R.products(spark, R.PRODUCT_ROWS), R.stores(spark, R.STORES_ROWS)
+    changed = [("I3", "O2", "P1", 4, "5.00", None) if r[0] == "I3" else r for r in R.LINES]
+    old, new = [revenue.order_revenue_fact(orders, R.items(spark, rows), *side) for rows in (R.LINES, changed)]
+    found = comparison.unmatched(old, new)
+    assert sorted((r["order_item_id"], r["quantity"], r["in_new"]) for r in found.collect()) == [("I3", 1, False), ("I3", 4, True)]
+    above_both = _plan(found).split("Initial Plan")[0].split("Union")[0]
+    assert "Aggregate" in above_both and "Exchange" not in above_both
+    assert [(r["kind"], r["changed_columns"]) for r in comparison.gold_version_diff(old, new).collect()] == [
+        ("changed", ["net_revenue", "quantity"])
+    ]

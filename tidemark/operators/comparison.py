@@ -1,4 +1,9 @@
-"""Two versions of a table, compared row by row before one replaces the other."""
+"""Two versions of a table, compared row by row before one replaces the other.
+
+Most lines are equal in both versions. They are found first, by one grouping of both
+versions on all columns: versions that were built order by order already have equal lines
+in one place, so that only lines that differ are sent on and matched by their ids.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +13,25 @@ from pyspark.sql import functions as F
 from tidemark.operators.changelog import current_orders_cte
 from tidemark.operators.lines import CORRECTED_ITEMS_CTE
 from tidemark.operators.revenue import FACT_COLUMNS, MODELS_SQL, ORDER_REVENUE_FACT_SQL
+from tidemark.session import computed_once
 
 LINE = "order_item_id"
 
 
+def unmatched(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one version has, and in ``in_new`` whether that is the new one. Nulls equal nulls."""
+    both = old.withColumn("in_new", F.lit(False)).unionByName(new.withColumn("in_new", F.lit(True)))
+    versions = both.groupBy(*old.columns).agg(F.bool_or("in_new").alias("in_new"), F.bool_and("in_new").alias("_new_only"))
+    return versions.where("in_new = _new_only").drop("_new_only")
+
+
 def gold_version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Lines of the gold table that only one version has or whose columns differ; equal versions give no row.
 
     Both have the columns of ``order_revenue_fact``. Nulls equal nulls.
     """
+    single = computed_once(unmatched(old.select(*FACT_COLUMNS), new.select(*FACT_COLUMNS)))
+    old, new = single.where("NOT in_new"), single.where("in_new")
     columns = sorted(c for c in FACT_COLUMNS if c != LINE)
     side = lambda version, name: version.select(LINE, F.struct(*columns).alias(name))
     both = side(old, "old").join(side(new, "new"), LINE, "full").where("NOT old <=> new")
