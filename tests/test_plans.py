@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from tests import rows as R
-from tidemark.operators import changelog, comparison, lines, revenue
+from tidemark.operators import changelog, comparison, history, lines, revenue
 from tidemark.plans import jobs
 from tidemark.sources import layers
 from tidemark.sources.eventlog import incremental_pull, read_partitioned_log, write_partitioned_log
@@ -103,3 +106,18 @@ def test_gold_versions_are_compared_where_they_were_built(spark):
     assert [(r["kind"], r["changed_columns"]) for r in comparison.gold_version_diff(old, new).collect()] == [
         ("changed", ["net_revenue", "quantity"])
     ]
+
+
+def test_events_are_dealt_by_order_once_for_all_that_follows(spark):
+    log = R.events(spark, R.LOG)
+    ranked = changelog.first_arrivals(log).withColumn("n", F.row_number().over(Window.partitionBy("order_id").orderBy("moment")))
+    # One exchange brings repeated deliveries together, one all moments of an order.
+    assert _plan(ranked).count("Exchange hashpartitioning") == 2
+    assert _plan(history.placings(log)).count("Exchange hashpartitioning") == 1
+
+
+def test_placing_is_the_first_create_to_arrive(spark):
+    # Made up for this test: creates of one order that tie in arrival, then in number.
+    creates = [("C9", 1, "02"), ("C5", 2, "01"), (None, 1, "01"), ("C1", 1, "01"), ("C2", 1, "01")]
+    log = R.events(spark, [("O1", "S1", c, seq, "n/a", "c", "pending", f"2024-05-{day} 10:00:00.000001") for c, seq, day in creates])
+    assert [tuple(r) for r in history.placings(log).collect()] == [("O1", "C2", R.ts("2024-05-01 10:00:00.000001"))]

@@ -12,6 +12,8 @@ over the totals of the days before.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,19 @@ from tidemark.operators.lines import clean_items_cte
 from tidemark.operators.revenue import COMPLETED
 from tidemark.schemas import MONEY_SUM
 
+#: The day of entries whose time is unknown.
+BEFORE_ALL = dt.date(1000, 1, 1)
 COUNTS = ("orders", "completed", "refunded", "spent")
 
 
 def placings(events: DataFrame) -> DataFrame:
     """``order_id, customer_id, placed_at`` of each order's first create to arrive, if it names a customer."""
-    creates = events.where("op = 'c'").groupBy("order_id", "ingest_ts", "event_seq").agg(F.max("customer_id").alias("customer_id"))
-    first = creates.groupBy("order_id").agg(F.min(F.struct("ingest_ts", "event_seq", "customer_id")).alias("p"))
-    return first.select("order_id", "p.customer_id", F.col("p.ingest_ts").alias("placed_at")).where("customer_id IS NOT NULL")
+    zero = F.lit("1970-01-01").cast("timestamp_ntz")
+    time, number = F.col("ingest_ts"), F.col("event_seq")
+    # The greatest of these is the earliest create, and among equals that of the greatest customer.
+    key = F.struct(time.isNull(), (zero - time).alias("back"), number.isNull(), -number, "customer_id")
+    first = events.where("op = 'c'").groupBy("order_id").agg(F.max(key).alias("p"))
+    return first.select("order_id", "p.customer_id", (zero - F.col("p.back")).alias("placed_at")).where("customer_id IS NOT NULL")
 
 
 def account_entries(events: DataFrame, placed: DataFrame, totals: DataFrame) -> DataFrame:
@@ -69,10 +76,11 @@ def customer_history_at_order(events: DataFrame, lines: DataFrame) -> DataFrame:
     """One row for each order placed by a known customer; ``lines`` are priced, distinct lines."""
     placed = placings(events)
     totals = lines.groupBy("order_id").agg(F.sum("net_revenue").alias("total"))
-    day = F.to_date("at").alias("day")
+    # The day is never null and ``placed`` comes first: only then do both readers below ask for the same rows, which Spark shuffles once.
+    day = F.coalesce(F.to_date("at"), F.lit(BEFORE_ALL)).alias("day")
     placed_then = F.max(F.when(F.col("orders") > 0, F.col("at"))).alias("placed")
     sums = [F.sum(c).cast(MONEY_SUM if c == "spent" else "long").alias(c) for c in COUNTS]
-    entries = account_entries(events, placed, totals).groupBy("customer_id", "at").agg(*sums, placed_then).withColumn("day", day)
+    entries = account_entries(events, placed, totals).groupBy("customer_id", "at").agg(placed_then, *sums).withColumn("day", day)
 
     def before(window, prefix):
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
