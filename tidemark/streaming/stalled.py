@@ -107,7 +107,7 @@ class StallWatch:
 
     def _apply(self, events: DataFrame, upto: dt.datetime) -> None:
         arrived = first_arrivals(events)
-        touched = self.runs.known_before("moments").join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+        touched = self.runs.known_before("moments").join(events.select("order_id").distinct(), "order_id", "left_semi")
         self.runs.write("moments", moments(arrived, self._last(touched)))
         due = self.runs.rows("moments").where(F.col("since") <= F.lit(upto - self.patience))
         if self.runs.upto is not None:
