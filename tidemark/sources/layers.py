@@ -28,7 +28,7 @@ from tidemark.operators.changelog import current_orders
 from tidemark.operators.lines import DERIVED_COLUMNS, clean_order_items, flag_and_price, unparseable_prices
 from tidemark.operators.revenue import FACT_COLUMNS, COMPLETED, REPORT_MONTH, with_store_attributes
 from tidemark.schemas import MONEY_SUM, RAW_TABLES
-from tidemark.sources.layout import replacing, spread_by
+from tidemark.sources.layout import replacing, replacing_by_key, spread_by
 from tidemark.sources.tables import read_or_empty, read_table
 
 
@@ -65,20 +65,25 @@ def bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(layer_paths(root)[f"bronze/{table}"])
 
 
-def publish_silver(spark: SparkSession, root: str, watch: Watch = _unwatched, with_lines: bool = True) -> None:
-    """Silver orders and lines from bronze, plus the count of raw prices that did not parse.
+def publish_silver(
+    spark: SparkSession, root: str, watch: Watch = _unwatched, with_lines: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Silver orders and lines from bronze, plus the count of raw prices that did not parse; return both as stored.
 
+    Raw lines are dealt by order once, which serves their cleaning and the join to orders.
     Lines do not depend on the log; without ``with_lines`` they stay as published before.
     """
     paths = layer_paths(root)
     orders = current_orders(bronze(spark, root, "order_events"))
-    replacing(watch("silver/current_orders", orders)).parquet(paths["silver/current_orders"])
+    stored = replacing_by_key(watch("silver/current_orders", orders), paths["silver/current_orders"], "order_id")
     if not with_lines:
-        return
+        return stored, spark.read.parquet(paths["silver/clean_order_items"])
     raw_lines = bronze(spark, root, "order_items")
-    lines = clean_order_items(raw_lines, bronze(spark, root, "products"))
-    replacing(watch("silver/clean_order_items", lines)).parquet(paths["silver/clean_order_items"])
+    by_order = raw_lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "order_id")
+    lines = clean_order_items(by_order, bronze(spark, root, "products"))
+    stored_lines = replacing_by_key(watch("silver/clean_order_items", lines), paths["silver/clean_order_items"], "order_id")
     unparseable_prices(raw_lines).write.mode("overwrite").parquet(paths["silver/_metrics/unparseable_prices"])
+    return stored, stored_lines
 
 
 def fact_from_silver(orders: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -93,13 +98,10 @@ def fact_from_silver(orders: DataFrame, lines: DataFrame, stores: DataFrame) ->
     return with_store_attributes(priced, stores, ("store_name", "state", "tenant_id")).select(*FACT_COLUMNS)
 
 
-def publish_gold(spark: SparkSession, root: str, watch: Watch = _unwatched) -> None:
+def publish_gold(spark: SparkSession, root: str, silver: tuple[DataFrame, DataFrame], watch: Watch = _unwatched) -> None:
+    """Gold from silver orders and lines as :func:`publish_silver` returns them."""
     paths = layer_paths(root)
-    fact = fact_from_silver(
-        spark.read.parquet(paths["silver/current_orders"]),
-        spark.read.parquet(paths["silver/clean_order_items"]),
-        bronze(spark, root, "stores"),
-    )
+    fact = fact_from_silver(*silver, bronze(spark, root, "stores"))
     replacing(watch("gold/order_revenue_fact", fact)).partitionBy("create_month").parquet(paths["gold/order_revenue_fact"])
 
 
@@ -125,8 +127,7 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame) -> Data
     replacing(kept).parquet(folder)
     _note_erasure(spark, aside, folder, done=False)
     replacing(spark.read.schema(log.schema).parquet(folder)).parquet(layer_paths(root)["bronze/order_events"])
-    publish_silver(spark, root, _unwatched, False)
-    publish_gold(spark, root)
+    publish_gold(spark, root, publish_silver(spark, root, _unwatched, False))
     _note_erasure(spark, aside, folder, done=True)
     return bronze(spark, root, "order_events")
 
@@ -151,8 +152,7 @@ def read_gold(spark: SparkSession, root: str) -> DataFrame:
 def publish_order_layers(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
     """Publish bronze, silver and gold under ``root``; return gold as read back."""
     publish_bronze(spark, raw_root, root)
-    publish_silver(spark, root)
-    publish_gold(spark, root)
+    publish_gold(spark, root, publish_silver(spark, root))
     return read_gold(spark, root)
 
 
@@ -193,8 +193,7 @@ def publish_with_metrics(spark: SparkSession, raw_root: str, root: str) -> DataF
         return table.observe(seen[name], F.count(F.lit(1)).alias("rows"), *_figures(name))
 
     publish_bronze(spark, raw_root, root, watch)
-    publish_silver(spark, root, watch)
-    publish_gold(spark, root, watch)
+    publish_gold(spark, root, publish_silver(spark, root, watch), watch)
     found = {name: observation.get for name, observation in seen.items()}
     rows = [
         (*name.split("/"), found[MADE_FROM.get(name, name)]["rows"], f["rows"], f.get("unreadable"), f.get("net_revenue"))
