@@ -81,6 +81,19 @@ def test_stopped_at_any_write(spark, tables, monkeypatch):
     assert stops >= 3 and sorted(job.revenue().collect()) == expected(spark, tables, marks[-1])
 
 
+def test_changed_lines_find_their_orders_without_a_shuffle(spark, tables):
+    events, items, changes = tables
+    job = CorrectedRevenue(spark, run_folder(spark, "test"), items)
+    job.run(events, changes, marks_of(tables)[-1])
+    changed = job.runs.known_before("line_changes").select("order_item_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = job.line_orders.join(changed, "order_item_id", "left_semi")
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_equals_reference_sql(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     got = jobs.incremental_revenue_with_line_corrections(spark, root)
