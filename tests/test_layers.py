@@ -80,3 +80,14 @@ def test_erasure_leaves_silver_lines_as_they_are(spark, data_dir):
     assert sorted(os.listdir(folder)) == before
     gold = layers.read_gold(spark, root)
     assert gold.count() > 0 and gold.where("customer_id = 'C1'").count() == 0
+
+
+def test_silver_lines_meet_their_orders_without_a_shuffle(spark, data_dir):
+    raw, root = os.path.join(data_dir, "sf0.001"), run_folder(spark, "test_silver")
+    layers.publish_bronze(spark, raw, root)
+    orders, lines = layers.publish_silver(spark, root)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange" not in lines.join(orders, "order_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
